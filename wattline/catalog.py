@@ -8,9 +8,9 @@ session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.operators import views
+from wattline.operators import enrich, fetch, load, quality, schedule, views
 from wattline.session import configure
 from wattline.sources.tables import Tables
 
@@ -85,3 +85,139 @@ def daily_energy_mwh(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return views.ingest_latency(t.energy_generation, t.energy_prices)
+
+
+# Enrichment of landed points.
+
+
+def enrich_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types)
+
+
+def enrich_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return enrich.enrich_prices(t.parsed_points, t.grid_areas)
+
+
+def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return enrich.unknown_codes_report(t.parsed_points, t.grid_areas, t.production_types)
+
+
+def zone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return enrich.zone_mismatches(t.parsed_points, t.grid_areas)
+
+
+# Validation and first-row-wins over all landed points.
+
+
+def _winners(t: Tables):
+    gen = load.first_row_wins(enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types), load.GENERATION)
+    pri = load.first_row_wins(enrich.enrich_prices(t.parsed_points, t.grid_areas), load.PRICES)
+    return gen, pri
+
+
+def first_row_wins_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _winners(_tables(spark, data_dir))[0]
+
+
+def first_row_wins_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _winners(_tables(spark, data_dir))[1]
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_rejects(_tables(spark, data_dir).parsed_points)
+
+
+def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return load.batch_key_conflicts(
+        enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types),
+        enrich.enrich_prices(t.parsed_points, t.grid_areas),
+    )
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    gen, pri = _winners(t)
+    return load.ignored_corrections(gen, pri, t.energy_generation, t.energy_prices)
+
+
+def late_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.late_landed_rows(_tables(spark, data_dir).parsed_points)
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    gen, pri = _winners(t)
+    return load.stage_row_counts(t.parsed_points, gen, pri, t.energy_generation, t.energy_prices)
+
+
+# Requests and recorded responses.
+
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for every run date the recorded responses cover."""
+    t = _tables(spark, data_dir)
+    first, last = t.fetch_responses.agg(F.min("run_date"), F.max("run_date")).first()
+    return fetch.request_plan(t.grid_areas, first, last)
+
+
+def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.successful_fetches(_tables(spark, data_dir).fetch_responses)
+
+
+def fetch_coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.fetch_coverage_gate(_tables(spark, data_dir).fetch_responses)
+
+
+def raw_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.raw_document_store(_tables(spark, data_dir).fetch_responses)
+
+
+def failed_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.failed_fetch_log(_tables(spark, data_dir).fetch_responses)
+
+
+def final_fetch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.final_fetch_outcome(_tables(spark, data_dir).fetch_responses)
+
+
+def document_path_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.document_path_country(fetch.raw_document_store(_tables(spark, data_dir).fetch_responses))
+
+
+def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.document_versions(_tables(spark, data_dir).fetch_responses)
+
+
+# Scheduler history.
+
+
+def outstanding_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding days between the first and last run date the tables know."""
+    t = _tables(spark, data_dir)
+    first, last = schedule.history_date_range(t.run_history, t.fetch_responses)
+    return schedule.outstanding_days(t.run_history, first, last)
+
+
+def task_attempts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.task_attempts_daily(_tables(spark, data_dir).run_history)
+
+
+# Stored fact table checks.
+
+
+def stored_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.stored_fact_checks(t.energy_generation, t.energy_prices)
+
+
+def series_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.series_position_gaps(_tables(spark, data_dir).energy_generation)
+
+
+def price_resolution_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_resolution_mix(_tables(spark, data_dir).energy_prices)

@@ -47,7 +47,7 @@ def to_measure(value: Column) -> Column:
     Non-finite values have no decimal form and give NULL.
     """
     finite = ~(F.isnan(value) | (F.abs(value) == float("inf")))
-    return F.when(finite, F.try_cast(F.round(value, 6), "decimal(18,6)"))
+    return F.when(finite, F.round(value, 6).try_cast("decimal(18,6)"))
 
 
 def is_finite(value: Column) -> Column:
