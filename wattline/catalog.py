@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.operators import enrich, fetch, load, quality, schedule, views
+from wattline.operators import documents, enrich, fetch, load, quality, schedule, views
 from wattline.session import configure
 from wattline.sources.tables import Tables
 
@@ -221,3 +221,28 @@ def series_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_resolution_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_resolution_mix(_tables(spark, data_dir).energy_prices)
+
+
+# Stored documents flattened to points.
+
+
+def _parsed(t: Tables) -> DataFrame:
+    return documents.parse_documents(fetch.raw_document_store(t.fetch_responses))
+
+
+def generation_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "generation")
+    return documents.document_points(parsed)
+
+
+def price_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "prices")
+    return documents.document_points(parsed)
+
+
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.rejected_documents(_parsed(_tables(spark, data_dir)))
+
+
+def document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.document_summary(_parsed(_tables(spark, data_dir)))
