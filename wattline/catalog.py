@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.operators import documents, enrich, fetch, load, quality, schedule, views
-from wattline.session import configure
+from wattline.plans import daily, loading, refresh, stages
+from wattline.plans.warehouse import start_run as warehouse_run
+from wattline.session import configure, new_run_dir
+from wattline.sources import fact_tables
 from wattline.sources.tables import Tables
 
 
@@ -246,3 +249,90 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_summary(_parsed(_tables(spark, data_dir)))
+
+
+# Jobs that write: fact tables, loads, stage files, the daily run.
+
+
+def create_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create both day-partitioned fact tables, starting from the stored rows."""
+    t = _tables(spark, data_dir)
+    run_dir = new_run_dir(spark, "create-fact-tables")
+    return fact_tables.create_fact_tables(
+        spark, f"{run_dir}/warehouse", {"energy_generation": t.energy_generation, "energy_prices": t.energy_prices}
+    )
+
+
+def _load(spark: SparkSession, data_dir: str, name: str, datasets) -> dict:
+    t = _tables(spark, data_dir)
+    run_dir, warehouse = warehouse_run(spark, t, name)
+    return loading.load_landed(spark, warehouse, run_dir, t.parsed_points, t.grid_areas, t.production_types, datasets)
+
+
+def load_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all landed generation lines' new keys; returns the appended rows."""
+    return _load(spark, data_dir, "load-generation", ("generation",))["generation"].appended
+
+
+def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all landed price lines' new keys; returns the appended rows."""
+    return _load(spark, data_dir, "load-prices", ("prices",))["prices"].appended
+
+
+def load_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run date of the landed points: lines, rejects, offered and inserted per type."""
+    t = _tables(spark, data_dir)
+    first, last = stages.landed_range(t.parsed_points)
+    batch = stages.in_range(t.parsed_points, first, last)
+    run_dir, warehouse = warehouse_run(spark, t, "load-stage")
+    outcomes = loading.load_landed(spark, warehouse, run_dir, batch, t.grid_areas, t.production_types)
+    return loading.load_stage_report(batch, outcomes)
+
+
+def parse_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the stored documents of every recorded run date and write the parsed day files."""
+    t = _tables(spark, data_dir)
+    docs = fetch.raw_document_store(t.fetch_responses)
+    first, last = t.fetch_responses.agg(F.min("run_date"), F.max("run_date")).first()
+    return stages.parse_stage(spark, docs, first, last, new_run_dir(spark, "parse-stage"))
+
+
+def enrich_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the landed points of every run date and write the enriched day files."""
+    t = _tables(spark, data_dir)
+    first, last = stages.landed_range(t.parsed_points)
+    return stages.enrich_stage(
+        spark, t.parsed_points, t.grid_areas, t.production_types, first, last, new_run_dir(spark, "enrich-stage")
+    )
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job for the earliest recorded run date."""
+    t = _tables(spark, data_dir)
+    day = t.fetch_responses.agg(F.min("run_date")).first()[0]
+    run_dir, warehouse = warehouse_run(spark, t, "daily-run")
+    return daily.daily_run(spark, t.fetch_responses, t.grid_areas, t.production_types, day, warehouse, run_dir)
+
+
+def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every recorded run date, skipping days the scheduler marks done."""
+    t = _tables(spark, data_dir)
+    first, last = t.fetch_responses.agg(F.min("run_date"), F.max("run_date")).first()
+    run_dir, warehouse = warehouse_run(spark, t, "backfill")
+    return daily.backfill_range(
+        spark, t.fetch_responses, t.grid_areas, t.production_types, t.run_history, first, last, warehouse, run_dir
+    )
+
+
+def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily summary, load all landed points, then rewrite only the touched days."""
+    t = _tables(spark, data_dir)
+    run_dir, warehouse = warehouse_run(spark, t, "view-refresh")
+    tables = fact_tables.fact_tables(spark, warehouse)
+    gen, pri = tables["energy_generation"], tables["energy_prices"]
+    summary_path = f"{warehouse}/daily_energy_summary"
+    refresh.write_summary(views.daily_energy_summary(gen.rows(), pri.rows()), summary_path)
+    outcomes = loading.load_landed(spark, warehouse, run_dir, t.parsed_points, t.grid_areas, t.production_types)
+    days = sorted(set(loading.touched_days(outcomes["generation"].appended)) | set(loading.touched_days(outcomes["prices"].appended)))
+    refresh.refresh_daily_summary(spark, summary_path, gen, pri, days)
+    return refresh.read_summary(spark, summary_path)

@@ -30,13 +30,17 @@ def _areas(grid_areas: DataFrame) -> DataFrame:
     return grid_areas.select("country", "country_name", "bidding_zone")
 
 
-def enrich_generation(points: DataFrame, grid_areas: DataFrame, production_types: DataFrame) -> DataFrame:
+def enrich_generation(
+    points: DataFrame, grid_areas: DataFrame, production_types: DataFrame, order=("line_no",)
+) -> DataFrame:
     """Generation points with area name, lookup zone and production label.
 
     The parsed zone is dropped and replaced by the lookup's; an unknown area
     gets name 'Unknown' and a NULL zone. Empty or NULL codes become 'N/A';
     an unknown code gets label 'Unknown/Other'. The value is kept as
-    ``quantity_mw``, NaN and infinities included.
+    ``quantity_mw``, NaN and infinities included. ``order`` names the columns
+    that place a row within its file (a line number for landed CSV rows,
+    series and point numbers for rows parsed from documents).
     """
     rows = (
         points.where(F.col("type") == "generation")
@@ -48,7 +52,7 @@ def enrich_generation(points: DataFrame, grid_areas: DataFrame, production_types
     return rows.select(
         "run_date",
         "path",
-        "line_no",
+        *order,
         "country",
         F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)).alias("country_name"),
         "type",
@@ -62,14 +66,14 @@ def enrich_generation(points: DataFrame, grid_areas: DataFrame, production_types
     )
 
 
-def enrich_prices(points: DataFrame, grid_areas: DataFrame) -> DataFrame:
+def enrich_prices(points: DataFrame, grid_areas: DataFrame, order=("line_no",)) -> DataFrame:
     """Price points with area name and lookup zone; parsed zone and code are dropped."""
     rows = points.where(F.col("type") == "prices").drop("bidding_zone", "psr_type")
     rows = left_lookup(rows, _areas(grid_areas), "country")
     return rows.select(
         "run_date",
         "path",
-        "line_no",
+        *order,
         "country",
         F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)).alias("country_name"),
         "type",

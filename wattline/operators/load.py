@@ -16,7 +16,10 @@ from wattline.functions.numeric import is_finite, to_measure
 from wattline.functions.time import parse_instant, utc_day
 from wattline.schemas import GENERATION_KEY, PRICE_KEY
 
+# Order of landed lines: run, file, line. Rows parsed straight from documents
+# are ordered by run, document path, series and point instead.
 FILE_ORDER = ["run_date", "path", "line_no"]
+DOCUMENT_ORDER = ["run_date", "path", "series_idx", "point_idx"]
 
 REASON_BAD_START = "bad_start_time"
 REASON_NULL_POSITION = "null_position"
@@ -32,9 +35,8 @@ class Dataset:
         self.key = key
         self.labels = labels
 
-    @property
-    def winner_columns(self):
-        return self.key + self.labels + ["resolution", self.measure, *FILE_ORDER]
+    def winner_columns(self, order=FILE_ORDER):
+        return self.key + self.labels + ["resolution", self.measure, *order]
 
 
 GENERATION = Dataset(
@@ -72,14 +74,14 @@ def valid_rows(enriched: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def first_row_wins(enriched: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per key among loadable rows: the first in (run_date, path, line_no) order.
+def first_row_wins(enriched: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
+    """One row per key among loadable rows: the first in ``order`` (run_date, path, line_no).
 
     ``min_by`` is aggregated map-side before the shuffle, so a key repeated
     many times (or a hot area) costs one row per task, not one per copy.
     """
-    payload = [c for c in dataset.winner_columns if c not in dataset.key]
-    winner = F.min_by(F.struct(*payload), F.struct(*FILE_ORDER)).alias("w")
+    payload = [c for c in dataset.winner_columns(order) if c not in dataset.key]
+    winner = F.min_by(F.struct(*payload), F.struct(*order)).alias("w")
     return (
         valid_rows(enriched, dataset)
         .groupBy(*dataset.key)
