@@ -103,9 +103,7 @@ def fetch_documents(plan: DataFrame, transport: Transport, max_parallel_requests
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                params = {k: rec[k] for k in pdf.columns if k not in ("run_date", "dataset", "country")}
-                params["run_date"] = rec["run_date"]
-                params["dataset"] = rec["dataset"]
+                params = dict(rec)
                 requested_at = pd.Timestamp.now(tz="UTC")
                 try:
                     status, body, error = transport(params)
