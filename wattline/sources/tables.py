@@ -11,9 +11,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (timestamp parsing, XML documents).
+WIDE_WORK = {"parsed_points", "fetch_responses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all task slots when its scan yields fewer partitions.
+
+    A large input already has more file splits than slots and is left as is;
+    a small file (one or two row groups) would otherwise run its per-row work
+    on one or two cores.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` (a file or a folder of parts)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in WIDE_WORK else df
 
 
 class Tables:
