@@ -116,9 +116,10 @@ def zone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation and first-row-wins over all landed points.
 
 
-def _winners(t: Tables):
-    gen = load.first_row_wins(enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types), load.GENERATION)
-    pri = load.first_row_wins(enrich.enrich_prices(t.parsed_points, t.grid_areas), load.PRICES)
+def _winners(t: Tables, labelled: bool = True):
+    points = t.parsed_points
+    gen = load.first_row_winners(points, t.grid_areas, t.production_types, load.GENERATION, labelled=labelled)
+    pri = load.first_row_winners(points, t.grid_areas, t.production_types, load.PRICES, labelled=labelled)
     return gen, pri
 
 
@@ -135,16 +136,12 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return load.batch_key_conflicts(
-        enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types),
-        enrich.enrich_prices(t.parsed_points, t.grid_areas),
-    )
+    return load.batch_key_conflicts(_tables(spark, data_dir).parsed_points)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    gen, pri = _winners(t)
+    gen, pri = _winners(t, labelled=False)
     return load.ignored_corrections(gen, pri, t.energy_generation, t.energy_prices)
 
 
@@ -154,7 +151,7 @@ def late_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    gen, pri = _winners(t)
+    gen, pri = _winners(t, labelled=False)
     return load.stage_row_counts(t.parsed_points, gen, pri, t.energy_generation, t.energy_prices)
 
 

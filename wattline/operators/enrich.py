@@ -16,20 +16,51 @@ from wattline.functions.labels import (
 )
 from wattline.operators.lookup import bounded, left_lookup
 
-GENERATION_COLUMNS = [
-    "run_date", "path", "line_no", "country", "country_name", "type", "bidding_zone", "psr_type",
-    "generation_type", "start_time", "resolution", "position", "quantity_mw",
-]
-PRICE_COLUMNS = [
-    "run_date", "path", "line_no", "country", "country_name", "type", "bidding_zone", "start_time",
-    "resolution", "position", "price_eur",
-]
-
-
 def _areas(grid_areas: DataFrame) -> DataFrame:
     return grid_areas.select("country", "country_name", "bidding_zone")
 
 
+def generation_rows(points: DataFrame, order=("line_no",)) -> DataFrame:
+    """Landed generation rows before labelling: parsed zone dropped, empty codes as 'N/A'."""
+    return points.where(F.col("type") == "generation").select(
+        "run_date",
+        "path",
+        *order,
+        "country",
+        "type",
+        psr_type_or_missing(F.col("psr_type")).alias("psr_type"),
+        "start_time",
+        "resolution",
+        "position",
+        F.col("value").alias("quantity_mw"),
+    )
+
+
+def price_rows(points: DataFrame, order=("line_no",)) -> DataFrame:
+    """Landed price rows before labelling: parsed zone and production code dropped."""
+    return points.where(F.col("type") == "prices").select(
+        "run_date", "path", *order, "country", "type", "start_time", "resolution", "position", F.col("value").alias("price_eur")
+    )
+
+
+def label_generation(rows: DataFrame, grid_areas: DataFrame, production_types: DataFrame) -> DataFrame:
+    """Add area name, lookup zone and production label; unknown codes get defaults."""
+    rows = left_lookup(rows, _areas(grid_areas), "country")
+    rows = left_lookup(rows, production_types.select("psr_type", "generation_type"), "psr_type")
+    return rows.withColumns(
+        {
+            "country_name": F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)),
+            "generation_type": F.coalesce("generation_type", F.lit(UNKNOWN_GENERATION_TYPE)),
+        }
+    )
+
+
+def label_prices(rows: DataFrame, grid_areas: DataFrame) -> DataFrame:
+    """Add area name and lookup zone; an unknown area gets 'Unknown' and a NULL zone."""
+    rows = left_lookup(rows, _areas(grid_areas), "country")
+    return rows.withColumn("country_name", F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)))
+
+
 def enrich_generation(
     points: DataFrame, grid_areas: DataFrame, production_types: DataFrame, order=("line_no",)
 ) -> DataFrame:
@@ -42,46 +73,19 @@ def enrich_generation(
     that place a row within its file (a line number for landed CSV rows,
     series and point numbers for rows parsed from documents).
     """
-    rows = (
-        points.where(F.col("type") == "generation")
-        .drop("bidding_zone")
-        .withColumn("psr_type", psr_type_or_missing(F.col("psr_type")))
-    )
-    rows = left_lookup(rows, _areas(grid_areas), "country")
-    rows = left_lookup(rows, production_types.select("psr_type", "generation_type"), "psr_type")
-    return rows.select(
-        "run_date",
-        "path",
-        *order,
-        "country",
-        F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)).alias("country_name"),
-        "type",
-        "bidding_zone",
-        "psr_type",
-        F.coalesce("generation_type", F.lit(UNKNOWN_GENERATION_TYPE)).alias("generation_type"),
-        "start_time",
-        "resolution",
-        "position",
-        F.col("value").alias("quantity_mw"),
+    labelled = label_generation(generation_rows(points, order), grid_areas, production_types)
+    return labelled.select(
+        "run_date", "path", *order, "country", "country_name", "type", "bidding_zone", "psr_type",
+        "generation_type", "start_time", "resolution", "position", "quantity_mw",
     )
 
 
 def enrich_prices(points: DataFrame, grid_areas: DataFrame, order=("line_no",)) -> DataFrame:
     """Price points with area name and lookup zone; parsed zone and code are dropped."""
-    rows = points.where(F.col("type") == "prices").drop("bidding_zone", "psr_type")
-    rows = left_lookup(rows, _areas(grid_areas), "country")
-    return rows.select(
-        "run_date",
-        "path",
-        *order,
-        "country",
-        F.coalesce("country_name", F.lit(UNKNOWN_AREA_NAME)).alias("country_name"),
-        "type",
-        "bidding_zone",
-        "start_time",
-        "resolution",
-        "position",
-        F.col("value").alias("price_eur"),
+    labelled = label_prices(price_rows(points, order), grid_areas)
+    return labelled.select(
+        "run_date", "path", *order, "country", "country_name", "type", "bidding_zone", "start_time",
+        "resolution", "position", "price_eur",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from wattline.functions.labels import psr_type_or_missing
 from wattline.functions.numeric import is_finite, to_measure
+from wattline.operators import enrich
 from wattline.functions.time import parse_instant, utc_day
 from wattline.schemas import GENERATION_KEY, PRICE_KEY
 
@@ -74,22 +75,52 @@ def valid_rows(enriched: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def first_row_wins(enriched: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
+def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
     """One row per key among loadable rows: the first in ``order`` (run_date, path, line_no).
 
+    Every column of ``rows`` outside the key is carried from the winning row.
     ``min_by`` is aggregated map-side before the shuffle, so a key repeated
     many times (or a hot area) costs one row per task, not one per copy.
     """
-    payload = [c for c in dataset.winner_columns(order) if c not in dataset.key]
+    payload = [c for c in rows.columns if c not in dataset.key]
     winner = F.min_by(F.struct(*payload), F.struct(*order)).alias("w")
     return (
-        valid_rows(enriched, dataset)
+        valid_rows(rows, dataset)
         .groupBy(*dataset.key)
         .agg(winner)
         .select(*dataset.key, *[F.col(f"w.{c}").alias(c) for c in payload])
     )
 
 
+def first_row_winners(
+    points: DataFrame,
+    grid_areas: DataFrame,
+    production_types: DataFrame,
+    dataset: Dataset,
+    order=FILE_ORDER,
+    labelled: bool = True,
+) -> DataFrame:
+    """First-row-wins rows of one dataset of landed points, labelled as enrichment does.
+
+    Labels depend only on the key (area and production code), so rows are
+    reduced first and only the winners are joined with the lookups; the sort
+    behind the reduction carries no label text.
+    """
+    within_file = [c for c in order if c not in ("run_date", "path")]
+    if dataset.name == "generation":
+        rows = enrich.generation_rows(points, within_file)
+    else:
+        rows = enrich.price_rows(points, within_file)
+    winners = first_row_wins(rows.drop("type"), dataset, order)
+    if not labelled:
+        return winners
+    if dataset.name == "generation":
+        winners = enrich.label_generation(winners, grid_areas, production_types)
+    else:
+        winners = enrich.label_prices(winners, grid_areas)
+    return winners.select(*dataset.winner_columns(order))
+
+
 def stored_keys(stored: DataFrame, dataset: Dataset) -> DataFrame:
     return stored.select(*dataset.key)
 
@@ -99,7 +130,7 @@ def new_rows(winners: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFra
     return winners.join(stored_keys(stored, dataset), dataset.key, "left_anti")
 
 
-def batch_key_conflicts(gen_enriched: DataFrame, price_enriched: DataFrame) -> DataFrame:
+def batch_key_conflicts(points: DataFrame) -> DataFrame:
     """Keys seen more than once among loadable rows: copies, distinct values and the winner."""
 
     def one(enriched: DataFrame, dataset: Dataset) -> DataFrame:
@@ -115,7 +146,7 @@ def batch_key_conflicts(gen_enriched: DataFrame, price_enriched: DataFrame) -> D
             *FILE_ORDER,
         )
 
-    rows = one(gen_enriched, GENERATION).unionByName(one(price_enriched, PRICES))
+    rows = one(enrich.generation_rows(points), GENERATION).unionByName(one(enrich.price_rows(points), PRICES))
     key = ["type", "country", "psr_type", "start_time", "position"]
     winner = F.min_by(F.struct("measure", "path", "line_no"), F.struct(*FILE_ORDER))
     return (

@@ -111,7 +111,7 @@ def run_days(
             stage_files.write_day_files(enriched[name], stage_root, f"enriched_{name}", POINT_ORDER)
         for name in ("generation", "prices"):
             dataset = load.DATASETS[name]
-            winners = load.first_row_wins(enriched[name], dataset, load.DOCUMENT_ORDER)
+            winners = load.first_row_winners(points, grid_areas, production_types, dataset, load.DOCUMENT_ORDER)
             table = FactTable(spark, warehouse, TABLE_OF[name])
             outcomes[name] = append_new_keys(spark, table, winners, dataset, f"{run_dir}/staged-{name}")
     return doc_stats, outcomes
