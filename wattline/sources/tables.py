@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.schemas import TABLES
 
@@ -13,19 +13,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 # Tables whose rows carry heavy per-row work (timestamp parsing, XML documents).
 WIDE_WORK = {"parsed_points", "fetch_responses"}
+# Only inputs up to this size are spread; larger ones already split well.
+SPREAD_MAX_BYTES = 512 * 1024 * 1024
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all task slots when its scan yields fewer partitions.
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small ``df`` over all task slots when its scan yields fewer partitions.
 
-    A large input already has more file splits than slots and is left as is;
-    a small file (one or two row groups) would otherwise run its per-row work
-    on one or two cores.
+    A small file (one or two row groups) would otherwise run its per-row work
+    on one or two cores; a large input is left as it is. The one-element
+    explode after the exchange is a node the optimizer does not push filters
+    through, so row checks run after the spread, on every slot.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        return df
+    cols = df.columns
+    spread_rows = df.repartition(slots).select(F.explode(F.array(F.struct(*cols))).alias("_row"))
+    return spread_rows.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
