@@ -3,8 +3,10 @@
 Files are laid out as ``{root}/{stage}/type={dataset}/run_date={day}/`` with
 one CSV per dataset and run date. Writing uses dynamic partition overwrite, so
 a run replaces only the days it produced rows for; a day without rows keeps
-its earlier file. Rows are written in file order (the ``order`` columns), so
-a later stage can still tell which duplicate came first.
+its earlier file. Rows are written in file order (the ``order`` columns, which
+are also written as columns), so a later stage can tell which duplicate came
+first. A day far larger than the others is split by adaptive execution over
+several tasks, and then over several files, instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ PARTITIONS = ["type", "run_date"]
 def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str]) -> None:
     """Write one CSV per (type, run_date), replacing only those days' files."""
     (
-        rows.repartition(*PARTITIONS)
+        rows.hint("rebalance", *PARTITIONS)
         .sortWithinPartitions(*PARTITIONS, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
