@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.conftest import sf_dir
-from tests.xml_reference import parse
+from tests.plain_xml import parse
 from wattline import catalog
 from wattline.functions.text import country_from_path
 from pyspark.sql import functions as F

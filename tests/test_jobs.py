@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck_connection, duck_rows
-from tests.xml_reference import parse
+from tests.plain_xml import parse
 from wattline import catalog
 from wattline.operators import views
 from wattline.plans import daily, loading
