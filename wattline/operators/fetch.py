@@ -107,7 +107,7 @@ def fetch_documents(plan: DataFrame, transport: Transport, max_parallel_requests
                 requested_at = pd.Timestamp.now(tz="UTC")
                 try:
                     status, body, error = transport(params)
-                except Exception as exc:  # the transport contract is "never raise"; keep the row anyway
+                except Exception as exc:  # a transport should not raise; record the failure as a row
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 out.append(
                     {
