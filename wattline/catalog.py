@@ -333,3 +333,7 @@ def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     days = sorted(set(loading.touched_days(outcomes["generation"].appended)) | set(loading.touched_days(outcomes["prices"].appended)))
     refresh.refresh_daily_summary(spark, summary_path, gen, pri, days)
     return refresh.read_summary(spark, summary_path)
+
+
+def negative_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.negative_prices_daily(_tables(spark, data_dir).energy_prices)

@@ -308,3 +308,27 @@ def ingest_latency(generation: DataFrame, prices: DataFrame, late_after_days: in
         F.max("ingested_at").alias("last_ingested_at"),
         F.count_if(late).alias("late_rows"),
     )
+
+
+def negative_prices_daily(prices: DataFrame) -> DataFrame:
+    """Negative day-ahead prices per area and UTC day.
+
+    price_rows counts rows, negative_rows those with a price below zero,
+    min_price_eur is the lowest price, and negative_share_pct the negative
+    rows as a percentage of priced rows, rounded once to 3 places (NULL when
+    the day has no price).
+    """
+    per_day = (
+        prices.select("country", utc_day(F.col("start_time")).alias("day"), "price_eur")
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("price_rows"),
+            F.count("price_eur").alias("priced_rows"),
+            F.count_if(F.col("price_eur") < 0).alias("negative_rows"),
+            F.min("price_eur").alias("min_price_eur"),
+        )
+    )
+    share = round_ratio(F.col("negative_rows") * F.lit(100), F.col("priced_rows"), 3)
+    return per_day.select(
+        "country", "day", "price_rows", "negative_rows", "min_price_eur", share.cast("double").alias("negative_share_pct")
+    )
