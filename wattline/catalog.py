@@ -283,7 +283,7 @@ def load_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = stages.in_range(t.parsed_points, first, last)
     run_dir, warehouse = warehouse_run(spark, t, "load-stage")
     outcomes = loading.load_landed(spark, warehouse, run_dir, batch, t.grid_areas, t.production_types)
-    return loading.load_stage_report(batch, outcomes)
+    return loading.load_stage_report(outcomes)
 
 
 def parse_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ first write wins and stored rows never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from wattline.functions.labels import psr_type_or_missing
 from wattline.functions.numeric import is_finite, to_measure
@@ -58,21 +58,41 @@ def rejection_reason(start_time, position, value):
 
 def load_rejects(points: DataFrame) -> DataFrame:
     """Landed lines that cannot be loaded, one row per (path, line_no), with the reason."""
+    return rejects_of(checked_lines(points))
+
+
+def checked_lines(points: DataFrame) -> DataFrame:
+    """Landed lines with the reason they cannot be loaded and start_time as an instant.
+
+    Parsing happens once here; rows of this frame can be reduced, counted and
+    quarantined without parsing their text again.
+    """
     reason = rejection_reason(F.col("start_time"), F.col("position"), F.col("value"))
+    return points.withColumns({"reason": reason, "start_time": parse_instant(F.col("start_time"))})
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of checked lines: one per invalid (path, line_no)."""
     return (
-        points.select("path", "line_no", "run_date", "type", "country", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        checked.where(F.col("reason").isNotNull())
+        .select("path", "line_no", "run_date", "type", "country", "reason")
         .dropDuplicates(["path", "line_no"])
     )
 
 
-def valid_rows(enriched: DataFrame, dataset: Dataset) -> DataFrame:
-    """Loadable enriched rows with start_time as an instant and the measure as decimal(18,6)."""
+def valid_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Loadable rows with start_time as an instant and the measure as decimal(18,6).
+
+    ``start_time`` may be text (parsed here) or an instant already parsed by
+    :func:`checked_lines`.
+    """
     measure = F.col(dataset.measure)
-    ok = rejection_reason(F.col("start_time"), F.col("position"), measure).isNull()
-    return enriched.where(ok).withColumns(
-        {"start_time": parse_instant(F.col("start_time")), dataset.measure: to_measure(measure)}
-    )
+    if isinstance(rows.schema["start_time"].dataType, T.TimestampType):
+        start = F.col("start_time")
+    else:
+        start = parse_instant(F.col("start_time"))
+    ok = start.isNotNull() & F.col("position").isNotNull() & is_finite(measure)
+    return rows.where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
 
 
 def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
