@@ -26,24 +26,27 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 # Published views and analytics over the stored fact tables.
 
 
-def daily_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Publish the four views over the stored tables and read one back by its name."""
     t = _tables(spark, data_dir)
-    return views.daily_energy_summary(t.energy_generation, t.energy_prices)
+    views.publish_views(t.energy_generation, t.energy_prices)
+    return spark.table(name)
+
+
+def daily_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, data_dir, "daily_energy_summary")
 
 
 def daily_solar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return views.daily_solar_revenue(t.energy_generation, t.energy_prices)
+    return _published(spark, data_dir, "view_daily_solar_revenue")
 
 
 def hourly_solar_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return views.hourly_solar_profitability(t.energy_generation, t.energy_prices)
+    return _published(spark, data_dir, "view_hourly_solar_profitability")
 
 
 def solar_profitability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return views.solar_profitability_analysis(t.energy_generation, t.energy_prices)
+    return _published(spark, data_dir, "view_solar_profitability_analysis")
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -332,3 +332,28 @@ def negative_prices_daily(prices: DataFrame) -> DataFrame:
     return per_day.select(
         "country", "day", "price_rows", "negative_rows", "min_price_eur", share.cast("double").alias("negative_share_pct")
     )
+
+
+# Names under which the published views are registered for SQL clients.
+PUBLISHED_VIEWS = {
+    "daily_energy_summary": daily_energy_summary,
+    "view_daily_solar_revenue": daily_solar_revenue,
+    "view_hourly_solar_profitability": hourly_solar_profitability,
+    "view_solar_profitability_analysis": solar_profitability_analysis,
+}
+
+
+def publish_views(generation: DataFrame, prices: DataFrame, global_views: bool = False) -> list[str]:
+    """Register the four published views, replacing any earlier definition.
+
+    The views stay lazy: each query against them plans from the current fact
+    tables. With ``global_views`` they are visible to every session of the
+    application under ``global_temp``.
+    """
+    for name, build in PUBLISHED_VIEWS.items():
+        df = build(generation, prices)
+        if global_views:
+            df.createOrReplaceGlobalTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
+    return list(PUBLISHED_VIEWS)

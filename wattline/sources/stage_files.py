@@ -15,6 +15,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from wattline.sources import files
+
 PARTITIONS = ["type", "run_date"]
 
 
@@ -42,7 +44,11 @@ def read_day_files(
     """Read stage files with a declared schema; run dates outside [first, last] are pruned."""
     fields = [f for f in schema.fields if f.name not in PARTITIONS]
     full = T.StructType(fields + [T.StructField("type", T.StringType()), T.StructField("run_date", T.DateType())])
-    df = spark.read.schema(full).option("header", True).csv(f"{root.rstrip('/')}/{stage}")
+    path = f"{root.rstrip('/')}/{stage}"
+    if not files.exists(spark, path):
+        # Nothing was ever written for this stage: no rows, and no error.
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).option("header", True).csv(path)
     if first is not None:
         df = df.where(F.col("run_date") >= F.lit(first))
     if last is not None:
