@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from wattline.functions.labels import psr_type_or_missing
 from wattline.functions.numeric import is_finite, to_measure
 from wattline.operators import enrich
+from wattline.operators.spread import spread
 from wattline.functions.time import parse_instant, utc_day
 from wattline.schemas import GENERATION_KEY, PRICE_KEY
 
@@ -68,7 +69,7 @@ def checked_lines(points: DataFrame) -> DataFrame:
     quarantined without parsing their text again.
     """
     reason = rejection_reason(F.col("start_time"), F.col("position"), F.col("value"))
-    return points.withColumns({"reason": reason, "start_time": parse_instant(F.col("start_time"))})
+    return spread(points).withColumns({"reason": reason, "start_time": parse_instant(F.col("start_time"))})
 
 
 def rejects_of(checked: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def valid_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     else:
         start = parse_instant(F.col("start_time"))
     ok = start.isNotNull() & F.col("position").isNotNull() & is_finite(measure)
-    return rows.where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
+    return spread(rows).where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
 
 
 def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
@@ -215,7 +216,7 @@ def ignored_corrections(
 def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Lines landed more than ``max_lag_days`` after the UTC day of their period start."""
     start = parse_instant(F.col("start_time"))
-    lines = points.dropDuplicates(["path", "line_no"]).select(
+    lines = spread(points).dropDuplicates(["path", "line_no"]).select(
         "run_date",
         "type",
         "country",

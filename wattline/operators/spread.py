@@ -1,0 +1,28 @@
+"""Spread a small input over all task slots before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Only inputs up to this estimated size are spread; larger ones split well already.
+SPREAD_MAX_BYTES = 512 * 1024 * 1024
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """``df`` spread over all task slots when it has fewer partitions than slots.
+
+    A small file (one or two row groups) would otherwise run timestamp or XML
+    parsing on one or two cores; a large input already has enough splits and
+    is returned as it is. The one-element explode after the exchange is a node
+    the optimizer does not push filters through, so the row checks that follow
+    run after the spread, on every slot.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        return df
+    cols = df.columns
+    rows = df.repartition(slots).select(F.explode(F.array(F.struct(*cols))).alias("_row"))
+    return rows.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
