@@ -34,61 +34,75 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def daily_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily summary: mean price, inflated solar and total generation, solar share."""
     return _published(spark, data_dir, "daily_energy_summary")
 
 
 def daily_solar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published revenue view: mean price, inflated solar total, estimated revenue, share."""
     return _published(spark, data_dir, "view_daily_solar_revenue")
 
 
 def hourly_solar_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published hourly view: solar per period-start hour at the day's mean price, ranked."""
     return _published(spark, data_dir, "view_hourly_solar_profitability")
 
 
 def solar_profitability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second published hourly view; the same rows as the hourly profitability view."""
     return _published(spark, data_dir, "view_solar_profitability_analysis")
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean price per area and UTC day, with the row counts and exact sum behind it."""
     return views.daily_prices(_tables(spark, data_dir).energy_prices)
 
 
 def hourly_solar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar generation per area, UTC day and UTC hour of the period start, summed exactly."""
     return views.hourly_solar(_tables(spark, data_dir).energy_generation)
 
 
 def solar_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank-1 solar hours of each area-day that has prices, with how many hours share rank 1."""
     t = _tables(spark, data_dir)
     return views.solar_peak_hours(t.energy_generation, t.energy_prices)
 
 
 def daily_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the published daily views pair per area-day, and the factor their totals are inflated by."""
     t = _tables(spark, data_dir)
     return views.daily_join_fanout(t.energy_generation, t.energy_prices)
 
 
 def generation_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily generation per area and production label with its share of the day, without inflation."""
     return views.generation_mix_daily(_tables(spark, data_dir).energy_generation)
 
 
 def area_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-days present in either fact table, and whether the daily and hourly views can show them."""
     t = _tables(spark, data_dir)
     return views.area_day_coverage(t.energy_generation, t.energy_prices)
 
 
 def solar_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which production types the views count as solar (case-insensitive label match)."""
     return views.solar_label_map(_tables(spark, data_dir).production_types)
 
 
 def generation_point_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time each stored generation point covers, from period start, position and resolution."""
     return views.generation_point_times(_tables(spark, data_dir).energy_generation)
 
 
 def daily_energy_mwh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration-weighted daily energy per area and label, each reading dated by its own time."""
     return views.daily_energy_mwh(_tables(spark, data_dir).energy_generation)
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, area and UTC day: first and last load time and rows loaded more than two days late."""
     t = _tables(spark, data_dir)
     return views.ingest_latency(t.energy_generation, t.energy_prices)
 
@@ -97,21 +111,25 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed generation line labelled with area name, lookup zone and production label."""
     t = _tables(spark, data_dir)
     return enrich.enrich_generation(t.parsed_points, t.grid_areas, t.production_types)
 
 
 def enrich_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed price line labelled with area name and lookup zone."""
     t = _tables(spark, data_dir)
     return enrich.enrich_prices(t.parsed_points, t.grid_areas)
 
 
 def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose area or production code has no lookup entry, per code."""
     t = _tables(spark, data_dir)
     return enrich.unknown_codes_report(t.parsed_points, t.grid_areas, t.production_types)
 
 
 def zone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones parsed from price documents that differ from the lookup zone enrichment uses instead."""
     t = _tables(spark, data_dir)
     return enrich.zone_mismatches(t.parsed_points, t.grid_areas)
 
@@ -127,32 +145,39 @@ def _winners(t: Tables, labelled: bool = True):
 
 
 def first_row_wins_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One landed generation row per stored key: the first valid line in file order."""
     return _winners(_tables(spark, data_dir))[0]
 
 
 def first_row_wins_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One landed price row per stored key: the first valid line in file order."""
     return _winners(_tables(spark, data_dir))[1]
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that cannot be loaded (bad start, no position, non-finite value), with the reason."""
     return load.load_rejects(_tables(spark, data_dir).parsed_points)
 
 
 def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys landed more than once among valid lines: copies, distinct values and the winning line."""
     return load.batch_key_conflicts(_tables(spark, data_dir).parsed_points)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-row winners whose key is already stored with a different measure; the stored value stays."""
     t = _tables(spark, data_dir)
     gen, pri = _winners(t, labelled=False)
     return load.ignored_corrections(gen, pri, t.energy_generation, t.energy_prices)
 
 
 def late_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines arriving more than one day after their period's UTC day, per run date and dataset."""
     return load.late_landed_rows(_tables(spark, data_dir).parsed_points)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date and dataset: landed lines, repeats, rejects, first-row winners and new keys."""
     t = _tables(spark, data_dir)
     gen, pri = _winners(t, labelled=False)
     return load.stage_row_counts(t.parsed_points, gen, pri, t.energy_generation, t.energy_prices)
@@ -169,30 +194,37 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that count as a successful download, with the body length."""
     return fetch.successful_fetches(_tables(spark, data_dir).fetch_responses)
 
 
 def fetch_coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested and saved areas per run date and dataset, and whether the run's fetch passes."""
     return fetch.fetch_coverage_gate(_tables(spark, data_dir).fetch_responses)
 
 
 def raw_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored document per file path: the latest successful download of it."""
     return fetch.raw_document_store(_tables(spark, data_dir).fetch_responses)
 
 
 def failed_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed download attempts with the access token removed from the error text."""
     return fetch.failed_fetch_log(_tables(spark, data_dir).fetch_responses)
 
 
 def final_fetch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, dataset and area: attempts, last status and whether any attempt succeeded."""
     return fetch.final_fetch_outcome(_tables(spark, data_dir).fetch_responses)
 
 
 def document_path_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored document's area taken from its file name, against the requested area."""
     return fetch.document_path_country(fetch.raw_document_store(_tables(spark, data_dir).fetch_responses))
 
 
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored path: successful downloads, distinct bodies and the response that is kept."""
     return fetch.document_versions(_tables(spark, data_dir).fetch_responses)
 
 
@@ -207,6 +239,7 @@ def outstanding_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_attempts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date and task: attempts, final state and duration of the last attempt."""
     return schedule.task_attempts_daily(_tables(spark, data_dir).run_history)
 
 
@@ -214,15 +247,18 @@ def task_attempts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact table: rows, duplicate keys and ids, NULL measures and default labels."""
     t = _tables(spark, data_dir)
     return quality.stored_fact_checks(t.energy_generation, t.energy_prices)
 
 
 def series_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored generation series with fewer rows than their largest position."""
     return quality.series_position_gaps(_tables(spark, data_dir).energy_generation)
 
 
 def price_resolution_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored price periods whose rows carry more than one resolution."""
     return quality.price_resolution_mix(_tables(spark, data_dir).energy_prices)
 
 
@@ -234,20 +270,24 @@ def _parsed(t: Tables) -> DataFrame:
 
 
 def generation_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored generation documents flattened to one row per valued point of each series' first period."""
     parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "generation")
     return documents.document_points(parsed)
 
 
 def price_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored price documents flattened to one row per valued point of each series' first period."""
     parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "prices")
     return documents.document_points(parsed)
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents dropped whole because they break a parsing rule."""
     return documents.rejected_documents(_parsed(_tables(spark, data_dir)))
 
 
 def document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored document: series, series without period, points, rows given, and rejection."""
     return documents.document_summary(_parsed(_tables(spark, data_dir)))
 
 
@@ -339,4 +379,5 @@ def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative day-ahead prices per area and UTC day: rows, lowest price and share."""
     return views.negative_prices_daily(_tables(spark, data_dir).energy_prices)

@@ -13,6 +13,7 @@ UNKNOWN_ZONE = "Unknown"
 
 
 def is_solar(label: Column, pattern: str = SOLAR_PATTERN) -> Column:
+    """True when the label contains the solar pattern in any case; NULL for a NULL label."""
     return label.ilike(pattern)
 
 

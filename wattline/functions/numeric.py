@@ -17,6 +17,7 @@ def unscaled(col: Column, scale: int = 6) -> Column:
 
 
 def as_int38(col: Column) -> Column:
+    """An integer-valued column as decimal(38,0)."""
     return col.cast(INT38)
 
 
@@ -51,4 +52,5 @@ def to_measure(value: Column) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """True for a non-NULL value that is neither NaN nor infinite."""
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))

@@ -25,6 +25,7 @@ REQUEST_TIMEOUT_SECONDS = 30
 
 
 def is_success(status: Column, body: Column) -> Column:
+    """A successful download: status 200 and a body of at least one character."""
     return (status == 200) & body.isNotNull() & (F.length(body) > 0)
 
 

@@ -143,6 +143,7 @@ def first_row_winners(
 
 
 def stored_keys(stored: DataFrame, dataset: Dataset) -> DataFrame:
+    """The key columns of a stored fact table."""
     return stored.select(*dataset.key)
 
 

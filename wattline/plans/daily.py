@@ -34,6 +34,8 @@ class GateFailed(RuntimeError):
 
 @dataclass
 class DayPlan:
+    """Which days of a run are stored, which are loaded, and the status of each."""
+
     stored: list[dt.date]  # days whose documents are fetched and stored
     loaded: list[dt.date]  # days that pass the gate and are parsed, enriched, loaded
     status: dict[dt.date, str]

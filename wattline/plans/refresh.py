@@ -24,6 +24,7 @@ def write_summary(summary: DataFrame, path: str) -> None:
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily summary in the published view's columns."""
     df = spark.read.parquet(path)
     return df.select("country", "day", "avg_price_eur", "total_solar_mw", "total_gen_mw", "solar_percentage")
 

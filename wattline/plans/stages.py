@@ -18,6 +18,7 @@ LINE_ORDER = ["path", "line_no"]
 
 
 def in_range(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows whose run_date lies in [first, last]."""
     return df.where((F.col("run_date") >= F.lit(first)) & (F.col("run_date") <= F.lit(last)))
 
 
@@ -72,5 +73,6 @@ def enrich_stage(
 
 
 def landed_range(points: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last run date of landed points."""
     return tuple(points.agg(F.min("run_date"), F.max("run_date")).first())
 

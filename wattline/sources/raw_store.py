@@ -19,6 +19,7 @@ DOCUMENT_COLUMNS = ["path", "dataset", "run_date", "country", "response_id", "bo
 
 
 def write_documents(documents: DataFrame, root: str) -> None:
+    """Store documents, replacing only the (dataset, run date, area) partitions written."""
     (
         documents.select(*DOCUMENT_COLUMNS)
         .repartition(*STORE_PARTITIONS)

@@ -8,6 +8,7 @@ from wattline.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of an input table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -11,8 +11,10 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
+    """The DuckDB statement stored as ``{name}.sql``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
+    """Names of all stored statements."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

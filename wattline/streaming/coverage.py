@@ -39,6 +39,7 @@ GATE = T.StructType(
 
 
 def gate_from_status(status: DataFrame) -> DataFrame:
+    """Coverage gate rows from the per-area download status."""
     per_dataset = status.groupBy("run_date", "dataset").agg(
         F.count(F.lit(1)).alias("requested"), F.count_if(F.col("saved")).alias("saved")
     )
@@ -50,6 +51,7 @@ def gate_from_status(status: DataFrame) -> DataFrame:
 
 
 def apply_area_updates(spark: SparkSession, updates: DataFrame, state: str, scratch: str) -> None:
+    """Fold changed per-area statuses into the state and refresh the gate of their run dates."""
     updates.write.mode("errorifexists").parquet(f"{scratch}/updates")
     updates = spark.read.parquet(f"{scratch}/updates")
     days = [r[0] for r in updates.select("run_date").distinct().collect()]
@@ -64,12 +66,14 @@ def apply_area_updates(spark: SparkSession, updates: DataFrame, state: str, scra
 
 
 def read_gate(spark: SparkSession, state: str) -> DataFrame:
+    """The maintained coverage gate."""
     return read_if_exists(spark, f"{state}/gate", GATE).select("run_date", "dataset", "requested", "saved", "ok", "run_ok")
 
 
 def start_coverage_stream(
     spark: SparkSession, source: str, state: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
+    """Start maintaining the coverage gate from responses landed under ``source``."""
     scratch = f"{checkpoint.rstrip('/')}/scratch"
     responses = file_stream(spark, source, FETCH_RESPONSES, "parquet", files_per_trigger)
     saved = fetch.is_success(F.col("status"), F.col("body"))
