@@ -176,3 +176,21 @@ def test_incremental_refresh_equals_full_recomputation(spark):
     full = views.daily_energy_summary(tables["energy_generation"].rows(), tables["energy_prices"].rows())
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
     assert refreshed.count() > views.daily_energy_summary(t.energy_generation, t.energy_prices).count()
+
+
+def test_ids_stay_above_the_high_water_mark_after_a_partial_append(spark):
+    t = Tables(spark, sf_dir("sf0.01"))
+    run_dir, warehouse = start_run(spark, t, "test-ids")
+    table = fact_tables(spark, warehouse)["energy_prices"]
+    stored_max = table.max_id()
+    first = loading.load_landed(spark, warehouse, run_dir + "/a", t.parsed_points.where("run_date = '2026-01-01'"),
+                                t.grid_areas, t.production_types, ("prices",))
+    mark = table.max_id()
+    assert mark >= first["prices"].appended.agg(F.max("id")).first()[0] > stored_max
+    # Ids handed out by an append that did not finish are never handed out again.
+    table.reserve_ids(mark + 1000)
+    second = loading.load_landed(spark, warehouse, run_dir + "/b", t.parsed_points, t.grid_areas, t.production_types, ("prices",))
+    assert second["prices"].inserted > 0
+    assert second["prices"].appended.agg(F.min("id")).first()[0] > mark + 1000
+    ids = table.read().select("id")
+    assert ids.distinct().count() == ids.count()
