@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from wattline.operators import documents, enrich
 from wattline.schemas import DOCUMENT_POINTS
@@ -32,12 +32,16 @@ def parse_stage(spark: SparkSession, stored_documents: DataFrame, first: dt.date
     """
     parsed = documents.parse_documents(in_range(stored_documents, first, last))
     documents.rejected_documents(parsed).write.mode("append").parquet(f"{out_root}/rejected_documents")
-    points = documents.document_points(parsed)
+    counts = Observation("parsed rows")
+    points = documents.document_points(parsed).observe(
+        counts,
+        F.count_if(F.col("type") == "generation").alias("generation"),
+        F.count_if(F.col("type") == "prices").alias("prices"),
+    )
     stage_files.write_day_files(points, out_root, "parsed", POINT_ORDER)
-    written = stage_files.read_day_files(spark, out_root, "parsed", DOCUMENT_POINTS, first, last)
-    for row in written.groupBy("type").count().collect():
-        log.info("parsed %s rows of %s", row["count"], row["type"])
-    return written
+    for dataset, rows in counts.get.items():
+        log.info("parsed %s rows of %s", rows, dataset)
+    return stage_files.read_day_files(spark, out_root, "parsed", DOCUMENT_POINTS, first, last)
 
 
 def enrich_stage(
