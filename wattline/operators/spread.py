@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 # Only inputs up to this estimated size are spread; larger ones split well already.
 SPREAD_MAX_BYTES = 512 * 1024 * 1024
+# A spread input gets at most this many partitions, however large the cluster.
+SPREAD_MAX_PARTITIONS = 256
 
 
 def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
@@ -17,7 +19,7 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     the optimizer does not push filters through, so the row checks that follow
     run after the spread, on every slot.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    slots = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
     if df.rdd.getNumPartitions() >= slots:
         return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
