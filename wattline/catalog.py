@@ -27,9 +27,9 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Publish the four views over the stored tables and read one back by its name."""
+    """Publish one view over the stored tables under its name and read it back by that name."""
     t = _tables(spark, data_dir)
-    views.publish_views(t.energy_generation, t.energy_prices)
+    views.publish_view(name, t.energy_generation, t.energy_prices)
     return spark.table(name)
 
 

@@ -343,6 +343,16 @@ PUBLISHED_VIEWS = {
 }
 
 
+def publish_view(name: str, generation: DataFrame, prices: DataFrame, global_views: bool = False) -> DataFrame:
+    """Register one published view under ``name``, replacing an earlier definition."""
+    df = PUBLISHED_VIEWS[name](generation, prices)
+    if global_views:
+        df.createOrReplaceGlobalTempView(name)
+    else:
+        df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_views(generation: DataFrame, prices: DataFrame, global_views: bool = False) -> list[str]:
     """Register the four published views, replacing any earlier definition.
 
@@ -350,10 +360,6 @@ def publish_views(generation: DataFrame, prices: DataFrame, global_views: bool =
     tables. With ``global_views`` they are visible to every session of the
     application under ``global_temp``.
     """
-    for name, build in PUBLISHED_VIEWS.items():
-        df = build(generation, prices)
-        if global_views:
-            df.createOrReplaceGlobalTempView(name)
-        else:
-            df.createOrReplaceTempView(name)
+    for name in PUBLISHED_VIEWS:
+        publish_view(name, generation, prices, global_views)
     return list(PUBLISHED_VIEWS)
