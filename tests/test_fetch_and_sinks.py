@@ -121,3 +121,14 @@ def test_stage_files_replace_only_days_with_rows(spark):
     day_dirs = os.listdir(os.path.join(root, "parsed", "type=prices"))
     for d in day_dirs:
         assert len([f for f in os.listdir(os.path.join(root, "parsed", "type=prices", d)) if f.endswith(".csv")]) == 1
+
+
+def test_lookup_read_from_csv_with_declared_schema(spark, tmp_path):
+    from wattline.sources.tables import read_csv_table
+
+    # A small lookup file written for the test.
+    path = tmp_path / "production_types.csv"
+    path.write_text("psr_type,generation_type\nG15,Solar photovoltaic\nG16,rooftop solar \nG99,N/A\n")
+    rows = read_csv_table(spark, str(path), "production_types").collect()
+    assert [(r.psr_type, r.generation_type) for r in rows] == [
+        ("G15", "Solar photovoltaic"), ("G16", "rooftop solar "), ("G99", "N/A")]

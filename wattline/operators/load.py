@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from wattline.functions.labels import psr_type_or_missing
 from wattline.functions.numeric import is_finite, to_measure
+from wattline.functions.time import parse_instant, utc_day
 from wattline.operators import enrich
 from wattline.operators.spread import spread
-from wattline.functions.time import parse_instant, utc_day
 from wattline.schemas import GENERATION_KEY, PRICE_KEY
 
 # Order of landed lines: run, file, line. Rows parsed straight from documents
@@ -38,6 +38,7 @@ class Dataset:
         self.labels = labels
 
     def winner_columns(self, order=FILE_ORDER):
+        """Columns of a first-row-wins row, in order."""
         return self.key + self.labels + ["resolution", self.measure, *order]
 
 

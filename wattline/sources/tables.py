@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table kept as CSV with a header (such as a lookup file) with its declared schema."""
+    return spark.read.schema(TABLES[name]).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, d).parsed_points``."""
 
