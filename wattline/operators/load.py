@@ -238,18 +238,22 @@ def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
 
 
 def stage_row_counts(
-    points: DataFrame,
+    checked: DataFrame,
     gen_winners: DataFrame,
     price_winners: DataFrame,
     stored_gen: DataFrame,
     stored_prices: DataFrame,
 ) -> DataFrame:
-    """Per run date and dataset: lines, repeats, rejects, first-row winners and new keys."""
-    per_line = points.groupBy("run_date", "type", "path", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    """Per run date and dataset: lines, repeats, rejects, first-row winners and new keys.
+
+    ``checked`` are the landed lines from :func:`checked_lines`; deriving the
+    winners from the same frame lets Spark scan and parse the lines once.
+    """
+    per_line = checked.groupBy("run_date", "type", "path", "line_no").agg(F.count(F.lit(1)).alias("copies"))
     base = per_line.groupBy("run_date", "type").agg(
         F.sum("copies").alias("rows"), (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows")
     )
-    rejected = load_rejects(points).groupBy("run_date", "type").agg(F.count(F.lit(1)).alias("rejected"))
+    rejected = rejects_of(checked).groupBy("run_date", "type").agg(F.count(F.lit(1)).alias("rejected"))
 
     def winners(w, stored, dataset: Dataset):
         flagged = w.join(
