@@ -194,3 +194,16 @@ def test_ids_stay_above_the_high_water_mark_after_a_partial_append(spark):
     assert second["prices"].appended.agg(F.min("id")).first()[0] > mark + 1000
     ids = table.read().select("id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_quarantine_holds_each_rejected_line_once(spark):
+    from wattline.operators import load
+    from wattline.sources.fact_tables import read_quarantine
+
+    t = Tables(spark, sf_dir("odd"))
+    run_dir, warehouse = start_run(spark, t, "test-quarantine")
+    loading.load_landed(spark, warehouse, run_dir + "/a", t.parsed_points, t.grid_areas, t.production_types)
+    loading.load_landed(spark, warehouse, run_dir + "/b", t.parsed_points, t.grid_areas, t.production_types)
+    q = read_quarantine(spark, warehouse)
+    expected = load.load_rejects(t.parsed_points)
+    assert q.count() == expected.count() == q.select("path", "line_no").distinct().count()
