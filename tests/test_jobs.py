@@ -207,3 +207,17 @@ def test_quarantine_holds_each_rejected_line_once(spark):
     q = read_quarantine(spark, warehouse)
     expected = load.load_rejects(t.parsed_points)
     assert q.count() == expected.count() == q.select("path", "line_no").distinct().count()
+
+
+def test_batches_without_rejects_or_documents_load_cleanly(spark):
+    t = Tables(spark, sf_dir("sf0.01"))
+    run_dir, warehouse = start_run(spark, t, "test-empty")
+    clean = t.parsed_points.where("start_time like '2026-%Z' and position is not null and not isnan(value)")
+    for i in range(2):
+        out = loading.load_landed(spark, warehouse, f"{run_dir}/{i}", clean.limit(50), t.grid_areas, t.production_types)
+        assert out["prices"].offered >= 0
+    failed = t.fetch_responses.withColumn("status", F.lit(503))
+    day = t.fetch_responses.agg(F.min("run_date")).first()[0]
+    report = {r.dataset: r for r in daily.daily_run(spark, failed, t.grid_areas, t.production_types, day, warehouse,
+                                                       f"{run_dir}/day").collect()}
+    assert report["generation"].documents == 0 and report["prices"].inserted == 0

@@ -10,12 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wattline.functions.text import country_from_path
 
 STORE_PARTITIONS = ["dataset", "run_date", "country"]
 DOCUMENT_COLUMNS = ["path", "dataset", "run_date", "country", "response_id", "body"]
+# Stored layout: data columns, then the partition columns.
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("response_id", T.LongType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
 
 
 def write_documents(documents: DataFrame, root: str) -> None:
@@ -34,7 +45,7 @@ def read_documents(
     spark: SparkSession, root: str, dataset: str | None = None, run_dates: list[dt.date] | None = None
 ) -> DataFrame:
     """Stored documents, pruned to one dataset and some run dates when given."""
-    df = spark.read.parquet(root)
+    df = spark.read.schema(STORED_SCHEMA).parquet(root)
     if dataset is not None:
         df = df.where(F.col("dataset") == dataset)
     if run_dates is not None:
