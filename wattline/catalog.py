@@ -137,11 +137,12 @@ def zone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation and first-row-wins over all landed points.
 
 
-def _winners(t: Tables, labelled: bool = True, checked: DataFrame | None = None):
-    checked = load.checked_lines(t.parsed_points) if checked is None else checked
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    gen = load.first_row_winners(valid, t.grid_areas, t.production_types, load.GENERATION, labelled=labelled)
-    pri = load.first_row_winners(valid, t.grid_areas, t.production_types, load.PRICES, labelled=labelled)
+def _winners(t: Tables, labelled: bool = True):
+    # Each dataset is filtered from the landed points before its rows are
+    # spread and validated, so neither carries the other's rows.
+    points = t.parsed_points
+    gen = load.first_row_winners(points, t.grid_areas, t.production_types, load.GENERATION, labelled=labelled)
+    pri = load.first_row_winners(points, t.grid_areas, t.production_types, load.PRICES, labelled=labelled)
     return gen, pri
 
 
@@ -180,9 +181,8 @@ def late_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date and dataset: landed lines, repeats, rejects, first-row winners and new keys."""
     t = _tables(spark, data_dir)
-    checked = load.checked_lines(t.parsed_points)
-    gen, pri = _winners(t, labelled=False, checked=checked)
-    return load.stage_row_counts(checked, gen, pri, t.energy_generation, t.energy_prices)
+    gen, pri = _winners(t, labelled=False)
+    return load.stage_row_counts(t.parsed_points, gen, pri, t.energy_generation, t.energy_prices)
 
 
 # Requests and recorded responses.
