@@ -1,6 +1,7 @@
 """Jobs that write: loads, stage files, the daily run, backfills and the view refresh."""
 
 import datetime as dt
+import os
 
 import duckdb
 import pytest
@@ -221,3 +222,31 @@ def test_batches_without_rejects_or_documents_load_cleanly(spark):
     report = {r.dataset: r for r in daily.daily_run(spark, failed, t.grid_areas, t.production_types, day, warehouse,
                                                        f"{run_dir}/day").collect()}
     assert report["generation"].documents == 0 and report["prices"].inserted == 0
+
+
+def test_refresh_rewrites_only_touched_days(spark):
+    from wattline.plans import refresh
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    run_dir, warehouse = start_run(spark, t, "test-refresh")
+    tables = fact_tables(spark, warehouse)
+    gen, pri = tables["energy_generation"], tables["energy_prices"]
+    path = f"{warehouse}/summary"
+    refresh.write_summary(views.daily_energy_summary(gen.rows(), pri.rows()), path)
+    local = path[len("file:"):] if path.startswith("file:") else path
+
+    def files_by_day():
+        return {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("day=")}
+
+    before = files_by_day()
+    batch = t.parsed_points.where(F.col("run_date") == F.lit(dt.date(2026, 1, 4)))
+    out = loading.load_landed(spark, warehouse, f"{run_dir}/load", batch, t.grid_areas, t.production_types)
+    days = sorted(set(loading.touched_days(out["generation"].appended)) | set(loading.touched_days(out["prices"].appended)))
+    refresh.refresh_daily_summary(spark, path, gen, pri, days)
+    after = files_by_day()
+    touched = {f"day={d}" for d in days}
+    assert touched and all(after[d] == before[d] for d in before if d not in touched)
+    assert any(after.get(d) != before.get(d) for d in touched)
+    full = views.daily_energy_summary(gen.rows(), pri.rows())
+    stored = refresh.read_summary(spark, path)
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
