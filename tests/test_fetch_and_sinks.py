@@ -132,3 +132,21 @@ def test_lookup_read_from_csv_with_declared_schema(spark, tmp_path):
     rows = read_csv_table(spark, str(path), "production_types").collect()
     assert [(r.psr_type, r.generation_type) for r in rows] == [
         ("G15", "Solar photovoltaic"), ("G16", "rooftop solar "), ("G99", "N/A")]
+
+
+def test_documents_read_from_a_folder_are_parsed(spark):
+    from wattline.operators import documents
+
+    folder = tempfile.mkdtemp(prefix="xml-", dir="/tmp")
+    # Two small price documents made up for the test; the second one is truncated.
+    good = ('<?xml version="1.0"?><Doc xmlns="urn:test"><TimeSeries><out_Domain.mRID>Z</out_Domain.mRID><Period>'
+            '<timeInterval><start>2026-02-01T00:00Z</start></timeInterval><resolution>PT60M</resolution>'
+            '<Point><position>1</position><price.amount>-4.5</price.amount></Point></Period></TimeSeries></Doc>')
+    for name, text in [("prices_AA.xml", good), ("prices_BB.xml", good[:-30])]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    docs = raw_store.read_xml_folder(spark, folder, "prices", dt.date(2026, 2, 1))
+    parsed = documents.parse_documents(docs)
+    pts = [(r.country, r.position, r.value, r.bidding_zone) for r in documents.document_points(parsed).collect()]
+    assert pts == [("AA", 1, -4.5, "Z")]
+    assert [r.path.rsplit("/", 1)[-1] for r in documents.rejected_documents(parsed).collect()] == ["prices_BB.xml"]
