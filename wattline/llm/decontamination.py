@@ -40,9 +40,11 @@ class _Sampling:
         self.walks = []
         for _ in range(walks):
             samples = []
-            for size in [*WINDOW_SIZES] * SAMPLES_PER_WALK:
-                edges = np.linspace(0, size * 3 // 2, SAMPLES[size] + 1).astype(int)
-                samples.append((size, random.integers(edges[:-1], edges[1:]).tolist()))
+            for number in range(SAMPLES_PER_WALK):
+                for size in WINDOW_SIZES:
+                    # The first sample can't leave the window, so that every item has one that shows its own words only.
+                    edges = np.linspace(0, size * 3 // 2 if number else size, SAMPLES[size] + 1).astype(int)
+                    samples.append((size, random.integers(edges[:-1], edges[1:]).tolist()))
             self.walks.append((random.integers(1 << 62, dtype=np.uint64), samples))
 
     def positions(self, bits: np.ndarray, steps: int) -> Iterator[np.ndarray]:
@@ -56,10 +58,10 @@ class _Sampling:
             at += moves.view(np.int64)
             np.minimum(at, last, out=at)
 
-    def keys(self, words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per sample of a wanted size: its window size, one key per position, and how many different words it shows.
+    def keys(self, words: np.ndarray, sizes: list[int], shown: list | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """Per sample of a wanted size: its window size and one key per position.
 
-        The third is counted only for short inputs, the items.
+        `shown`, if given, receives for each sample the positions it shows, one row per place.
         """
         for number, (seed, samples) in enumerate(self.walks):
             wanted = [(size, places, k) for k, (size, places) in enumerate(samples) if size in sizes]
@@ -73,11 +75,12 @@ class _Sampling:
                 for k in using:
                     keys[k] ^= here
                     keys[k] *= np.uint64(0x5851F42D4C957F2D)
-                    if len(words) < 10_000:
-                        seen[k].append(here)
-            for (size, _, _), key, shown in zip(wanted, keys, seen):
-                different = np.sort(np.stack(shown), axis=0) if shown else np.zeros((1, 0))
-                yield size, key, 1 + (different[1:] != different[:-1]).sum(0)
+                    if shown is not None:
+                        seen[k].append(at.copy())
+            for (size, _, _), key, own in zip(wanted, keys, seen):
+                if shown is not None:
+                    shown.append(np.stack(own))
+                yield size, key
 
 
 class ItemIndex:
@@ -94,12 +97,17 @@ class ItemIndex:
             size = max((s for s in WINDOW_SIZES if s <= count), default=0)
             if size:
                 self.sizes = sorted({*self.sizes, size})
-                own = self.words[start : start + count]
-                enough = min(SAMPLES[size], len(np.unique(own)))
-                for _, found, shown in self.sampling.keys(own, [size]):
-                    # A sample that shows few different words would meet everywhere; other samples cover its window.
-                    windows = np.flatnonzero(shown[: count - size + 1] >= enough)
-                    keys.append(found[windows])
+                # Places past the item's end show padding and say nothing about a document.
+                own = np.concatenate([self.words[start : start + count], np.zeros(2 * size, np.uint64)])
+                shown: list[np.ndarray] = []
+                found = [key for _, key in self.sampling.keys(own, [size], shown)]
+                inside = [places[-1][: count - size + 1] < count for places in shown]
+                different = [1 + (np.diff(np.sort(own[places], axis=0), axis=0) != 0).sum(0)[: count - size + 1] for places in shown]
+                # A sample that shows few different words would meet everywhere; others cover its window, if there are any.
+                telling = [a & (b >= SAMPLES[size]) for a, b in zip(inside, different)]
+                for key, chosen in zip(found, telling if any(t.any() for t in telling) else inside):
+                    windows = np.flatnonzero(chosen)
+                    keys.append(key[windows])
                     items.append(np.full(len(windows), item))
                     offsets.append(windows)
         self.keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -113,7 +121,7 @@ class ItemIndex:
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Distinct (word position where the item would start, item) pairs, in order."""
         found = []
-        for _, keys, _ in self.sampling.keys(words, self.sizes):
+        for _, keys in self.sampling.keys(words, self.sizes):
             at = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
             first = np.searchsorted(self.keys, keys[at], side="left")
             times = np.searchsorted(self.keys, keys[at], side="right") - first
