@@ -26,7 +26,7 @@ UNKNOWN = "und"
 
 def _symbols() -> np.ndarray:
     """Byte to symbol: 0 for anything that is no letter, case of ASCII letters ignored."""
-    out = np.zeros(256, np.int64)
+    out = np.zeros(256, np.uint8)
     out[97:123] = np.arange(1, 27)
     out[65:91] = out[97:123]
     out[128:] = np.arange(27, 155)
@@ -44,7 +44,7 @@ def windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded with spaces. Windows without a letter are left out.
     """
     data, bounds = text.utf8(column)
-    symbols = np.concatenate([_SYMBOL[data], np.zeros(WINDOW, np.int64)])
+    symbols = np.concatenate([_SYMBOL[data], np.zeros(WINDOW, np.uint8)])
     sizes = np.diff(bounds)
     counts = -(-sizes // WINDOW)
     rows = np.repeat(np.arange(len(sizes)), counts)
@@ -68,6 +68,7 @@ class LanguageModel:
 
     def pooled(self, symbols: np.ndarray) -> np.ndarray:
         """Largest response of each filter in each window (windows x filters)."""
+        symbols = symbols.astype(np.int64)
         pairs = symbols[:, :-1] * SYMBOLS + symbols[:, 1:]
         pairs, single = np.ascontiguousarray(pairs.T), np.ascontiguousarray(symbols.T)
         two = {w: (t[0][:, None] + t[1][None]).reshape(-1, FILTERS) for w, t in self.filters.items()}
@@ -111,13 +112,14 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, windows_per_tex
     """Fit the network by Adam on a few random windows of each text."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    symbols, rows, _ = windows(pa.array(texts, pa.string()))
-    order = random.permutation(len(rows))
-    order = order[np.argsort(rows[order], kind="stable")]
-    rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    order = order[rank < windows_per_text]
-    x = symbols[order]
-    y = np.searchsorted(languages, np.array(labels, dtype=object)[rows[order]].astype(str)) if len(order) else np.zeros(0, int)
+    chosen = [np.zeros((0, WINDOW), np.uint8)]
+    answers = []
+    for value, label in zip(texts, labels):
+        own = windows(pa.array([value], pa.string()))[0]
+        own = own[random.permutation(len(own))[:windows_per_text]]
+        chosen.append(own)
+        answers += [languages.index(label)] * len(own)
+    x, y = np.concatenate(chosen), np.array(answers, np.int64)
 
     values = {f"f{w}": random.normal(0, 0.3, (w, SYMBOLS, FILTERS)).astype(np.float32) for w in WIDTHS}
     values |= {
@@ -132,7 +134,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, windows_per_tex
         shuffled = random.permutation(len(x))
         for start in range(0, len(x), 128):
             part = shuffled[start : start + 128]
-            slopes = _slopes(values, x[part], y[part])
+            slopes = _slopes(values, x[part].astype(np.int64), y[part])
             step += 1
             for k, slope in slopes.items():
                 first[k] += 0.1 * (slope - first[k])

@@ -56,8 +56,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Trained on four fifths of the labelled documents."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_part(5) != 0)
-    return toxicity.fit_toxicity_model(_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity_model(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(_part(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

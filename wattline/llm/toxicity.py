@@ -8,6 +8,7 @@ trained jointly. A text is as toxic as its worst passages.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -87,12 +88,19 @@ class ToxicityModel:
         return scores, (scores >= 0.5).astype(np.int32)
 
 
+def passage_starts(count: int) -> np.ndarray:
+    """First words of the passages of a text of `count` words."""
+    if count <= PASSAGE:
+        return np.zeros(min(count, 1), np.int64)
+    return np.minimum(np.arange(0, count - PASSAGE // 2, PASSAGE // 2), count - PASSAGE)
+
+
 def passage_means(values: np.ndarray) -> np.ndarray:
     """Means over passages of PASSAGE words that start every PASSAGE / 2 words; a short text is one passage."""
     if len(values) <= PASSAGE:
-        return values.mean(0, keepdims=True)
-    sums = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, 0)])
-    starts = np.minimum(np.arange(0, len(values) - PASSAGE // 2, PASSAGE // 2), len(values) - PASSAGE)
+        return values.mean(keepdims=True)
+    sums = np.concatenate([[0], np.cumsum(values)])
+    starts = passage_starts(len(values))
     return (sums[starts + PASSAGE] - sums[starts]) / PASSAGE
 
 
@@ -107,21 +115,21 @@ def train(texts: list[str], toxic: list[int], share: float = 0.5, epochs: int =
         known = 8.0 if toxic and toxic[0] else -8.0
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, known)
     vocabulary: dict[bytes, int] = {}
-    passages, owners = [], []
-    for row, value in enumerate(texts):
-        ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in split_words(value.encode())], np.int64)
-        for start in range(0, max(1, len(ids) - PASSAGE // 2), PASSAGE // 2):
-            part = ids[max(0, min(start, len(ids) - PASSAGE)) :][:PASSAGE]
-            if len(part):
-                passages.append(part)
-                owners.append(row)
-    owners = np.array(owners)
-    lengths = np.array([len(p) for p in passages])
-    joined, joined_starts = np.concatenate(passages), np.cumsum(lengths) - lengths
-    grams = [np.array(subwords(w)) for w in vocabulary]
-    gram_counts = np.array([len(g) for g in grams])
-    flat = np.concatenate(grams)
+    joined, bounds = array("i"), [0]
+    for value in texts:
+        joined.extend(vocabulary.setdefault(w, len(vocabulary)) for w in split_words(value.encode()))
+        bounds.append(len(joined))
+    words = np.frombuffer(joined, np.int32) if joined else np.zeros(0, np.int32)
+    flat_grams, counted = array("i"), array("i")
+    for word in vocabulary:
+        found = subwords(word)
+        flat_grams.extend(found)
+        counted.append(len(found))
+    flat, gram_counts = np.frombuffer(flat_grams, np.int32), np.frombuffer(counted, np.int32)
     gram_starts = np.cumsum(gram_counts) - gram_counts
+    own = [passage_starts(stop - start) + start for start, stop in zip(bounds[:-1], bounds[1:])]
+    starts, owners = np.concatenate(own), np.repeat(np.arange(len(texts)), [len(o) for o in own])
+    sizes = np.minimum(PASSAGE, np.diff(bounds)[owners])
 
     table = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -132,21 +140,22 @@ def train(texts: list[str], toxic: list[int], share: float = 0.5, epochs: int =
         nonlocal bias
         for start in range(0, len(chosen), 512):
             part = chosen[start : start + 512]
-            sizes = np.array([len(passages[p]) for p in part])
-            words, inverse = np.unique(np.concatenate([passages[p] for p in part]), return_inverse=True)
-            counts = gram_counts[words]
+            lengths = sizes[part]
+            first = np.cumsum(lengths) - lengths
+            places = np.repeat(starts[part] - first, lengths) + np.arange(lengths.sum())
+            met, inverse = np.unique(words[places], return_inverse=True)
+            counts = gram_counts[met]
             begin = np.cumsum(counts) - counts
-            buckets = flat[np.repeat(gram_starts[words] - begin, counts) + np.arange(counts.sum())]
+            buckets = flat[np.repeat(gram_starts[met] - begin, counts) + np.arange(counts.sum())]
             vectors = np.add.reduceat(table[buckets], begin, axis=0) / counts[:, None]
-            first = np.cumsum(sizes) - sizes
-            means = np.add.reduceat(vectors[inverse], first, axis=0) / sizes[:, None]
+            means = np.add.reduceat(vectors[inverse], first, axis=0) / lengths[:, None]
             logits = means @ weights + bias
             error = np.exp(logits - logits.max(1, keepdims=True))
             error /= error.sum(1, keepdims=True)
             error[np.arange(len(part)), labels[owners[part]].astype(int)] -= 1
             slope = means.T @ error / len(part)
-            back = np.repeat((error @ weights.T) / sizes[:, None], sizes, axis=0)
-            per_word = np.stack([np.bincount(inverse, b, len(words)) for b in back.T], 1) / counts[:, None]
+            back = np.repeat((error @ weights.T) / lengths[:, None], lengths, axis=0)
+            per_word = np.stack([np.bincount(inverse, b, len(met)) for b in back.T], 1) / counts[:, None]
             touched, place = np.unique(buckets, return_inverse=True)
             spread = np.repeat(per_word, counts, axis=0)
             change = np.stack([np.bincount(place, s, len(touched)) for s in spread.T], 1).astype(np.float32)
@@ -162,10 +171,11 @@ def train(texts: list[str], toxic: list[int], share: float = 0.5, epochs: int =
 
     for epoch in range(epochs):
         if epoch == 0:
-            chosen = np.flatnonzero(random.random(len(passages)) < min(1, FIRST_PASSAGES / len(passages)))
+            chosen = np.flatnonzero(random.random(len(starts)) < min(1, FIRST_PASSAGES / len(starts)))
         else:
             # A toxic text need not be toxic throughout: learn from its highest passages only.
-            scores = np.add.reduceat(word_values()[joined], joined_starts) / lengths
+            sums = np.concatenate([[0], np.cumsum(word_values()[words])])
+            scores = (sums[starts + sizes] - sums[starts]) / sizes
             order = np.lexsort((-scores, owners))
             rank = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
             toxic_text = labels[owners[order]] == 1
@@ -191,11 +201,27 @@ def _calibrated(model: ToxicityModel, scores: np.ndarray, labels: np.ndarray, sh
     return ToxicityModel(model.buckets, slope, fit[1] - slope * centre)
 
 
-def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_label: int = 2000) -> ToxicityModel:
-    """Train on at most about per_label distinct texts of each label (0 or 1), chosen by hash."""
-    rows = labelled_sample(labelled, label_col, text_col, per_label)
-    share = labelled.where(F.col(text_col).isNotNull()).agg(F.avg(label_col)).first()[0]
-    return train([r["text"] for r in rows], [int(r["label"]) for r in rows], min(max(share or 0.5, 0.001), 0.999))
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 2000
+) -> ToxicityModel:
+    """Train on about per_label documents of each label (0 or 1), chosen by a hash of their ids.
+
+    The ids are chosen before any text is read, so no text is shuffled. Labels
+    of unknown ids, null labels and null texts teach nothing.
+    """
+    ids = labels.select(F.col(id_col).cast("string").alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen = [(r["text"], r["label"]) for r in labelled_sample(ids, "label", "id", per_label)]
+    share = ids.agg(F.avg("label")).first()[0]
+    # About twice per_label short rows, whatever the input.
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "id string, label int"))
+    rows = (
+        docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+        .where("text is not null")
+        .join(wanted, "id")
+        .orderBy("id", "label")
+        .collect()
+    )
+    return train([r["text"] for r in rows], [r["label"] for r in rows], min(max(share or 0.5, 0.001), 0.999))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
