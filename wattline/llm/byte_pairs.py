@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +26,10 @@ PRETOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Pre-tokens whose ids a task remembers, each of at most LONGEST_REMEMBERED characters.
-REMEMBERED = 250_000
+#: A space between white space on both sides, or before the end, belongs to a longer run.
+LONGER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Words whose ids a task remembers, twice over, each of at most LONGEST_REMEMBERED characters.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 
@@ -61,80 +66,108 @@ class Vocabulary:
         return cls(tokens, {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}, specials)
 
 
+class _Remembered(dict):
+    """Ids of words, computed when first met; of the words not met lately, half are forgotten at a time."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.compute(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.bytes_to_id = {t: i for i, t in reversed([*enumerate(vocabulary.tokens)]) if len(t) == 1}
+        single = {t[0]: i for i, t in reversed([*enumerate(vocabulary.tokens)]) if len(t) == 1}
+        self.byte_ids = [single.get(byte, 0) for byte in range(256)]
+        self.merged = [merged for _, merged in sorted(vocabulary.merges.values())]
         self.pretoken = regex.compile(PRETOKEN)
         special = sorted(vocabulary.specials, key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.remembered: dict[str, bytes] = {}
+        self.after_space = _Remembered(lambda word: self._pieces(" " + word))
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        merges = self.vocabulary.merges
-        ids = [self.bytes_to_id[data[i : i + 1]] for i in range(len(data))]
+        ids = [*map(self.byte_ids.__getitem__, data)]
         count = len(ids)
         if count < 2:
             return ids
+        rank_of, merged = self.vocabulary.merges.get, self.merged
         # A leaf holds rank * count + place, so the smallest is the leftmost pair of the lowest rank.
-        none = len(merges) * count + count
+        none = (len(merged) + 1) * count
         size = 1 << (count - 1).bit_length()
         tree = [none] * (2 * size)
-        for place in range(count - 1):
-            found = merges.get((ids[place], ids[place + 1]))
+        for place, pair in enumerate(zip(ids, ids[1:])):
+            found = rank_of(pair)
             if found:
                 tree[size + place] = found[0] * count + place
         for node in range(size - 1, 0, -1):
             a, b = tree[2 * node], tree[2 * node + 1]
             tree[node] = a if a < b else b
         after, before = [*range(1, count + 1)], [*range(-1, count - 1)]
-
-        def update(place: int, value: int) -> None:
-            node = size + place
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                node >>= 1
-                value = value if value < other else other
-                if tree[node] == value:
-                    break
-                tree[node] = value
-
-        def rank(place: int) -> int:
-            following = after[place]
-            found = merges.get((ids[place], ids[following])) if following < count else None
-            return found[0] * count + place if found else none
-
-        while tree[1] != none:
-            place = tree[1] % count
+        lowest = tree[1]
+        while lowest != none:
+            rank, place = divmod(lowest, count)
             gone = after[place]
-            ids[place] = merges[ids[place], ids[gone]][1]
+            following, previous = after[gone], before[place]
+            own = ids[place] = merged[rank]
             ids[gone] = -1
-            after[place] = after[gone]
-            if after[gone] < count:
-                before[after[gone]] = place
-            update(gone, none)
-            update(place, rank(place))
-            if before[place] >= 0:
-                update(before[place], rank(before[place]))
+            after[place] = following
+            changes = [(gone, none)]
+            found = None
+            if following < count:
+                before[following] = place
+                found = rank_of((own, ids[following]))
+            changes.append((place, found[0] * count + place if found else none))
+            if previous >= 0:
+                found = rank_of((ids[previous], own))
+                changes.append((previous, found[0] * count + previous if found else none))
+            for leaf, value in changes:
+                node = size + leaf
+                if tree[node] == value:
+                    continue
+                tree[node] = value
+                while node > 1:
+                    other = tree[node ^ 1]
+                    node >>= 1
+                    if other < value:
+                        value = other
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
+            lowest = tree[1]
         return [i for i in ids if i >= 0]
 
+    def _pieces(self, value: str) -> bytes:
+        pieces = self.pretoken.findall(value)
+        if len(pieces) == 1:
+            ids = self.merge(value.encode())
+            return struct.pack(f"<{len(ids)}I", *ids)
+        known = self.after_space
+        return b"".join(known[p[1:]] if len(p) > 1 and p[0] == " " else self._pieces(p) for p in pieces)
+
     def _ordinary(self, value: str) -> bytes:
-        known = self.remembered
-        parts = []
-        for piece in self.pretoken.findall(value):
-            found = known.get(piece)
-            if found is None:
-                found = np.array(self.merge(piece.encode()), "<u4").tobytes()
-                if len(piece) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = found
-            parts.append(found)
-        return b"".join(parts)
+        """Ids of a text without special tokens.
+
+        A space always begins a pre-token, unless it stands inside a longer run
+        of white space; so the parts between spaces can be looked up one by one.
+        """
+        if LONGER_SPACE.search(value):
+            return self._pieces(value)
+        first, *rest = value.split(" ")
+        return self._pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
 
     def encode(self, value: str) -> np.ndarray:
         """Token ids as little-endian unsigned 32-bit integers; special tokens' texts become their ids."""
