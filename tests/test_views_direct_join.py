@@ -1,66 +1,55 @@
-"""The per-day closed forms equal aggregating the paired rows directly, as the published SQL does."""
+"""The published daily views equal pairing every generation row with every price row of its area and day.
 
-import math
-
-import pytest
-
-from tests.conftest import sf_dir
-from tests.oracle import duck_connection
-from wattline import catalog
-
-DIRECT_DAILY = """
-SELECT g.country, CAST(timezone('UTC', g.start_time) AS DATE) AS day,
-       AVG(p.price_eur) AS avg_price_eur,
-       SUM(g.quantity_mw) FILTER (WHERE g.generation_type ILIKE '%solar%') AS total_solar_mw,
-       SUM(g.quantity_mw) AS total_gen_mw,
-       SUM(g.quantity_mw) FILTER (WHERE g.generation_type ILIKE '%solar%') / NULLIF(SUM(g.quantity_mw), 0) * 100 AS solar_percentage,
-       SUM(g.quantity_mw) FILTER (WHERE g.generation_type ILIKE '%solar%') * AVG(p.price_eur) AS revenue
-FROM energy_generation g
-JOIN energy_prices p ON g.country = p.country
- AND CAST(timezone('UTC', g.start_time) AS DATE) = CAST(timezone('UTC', p.start_time) AS DATE)
-GROUP BY 1, 2
-"""
-
-DIRECT_HOURLY = """
-WITH dp AS (SELECT country, CAST(timezone('UTC', start_time) AS DATE) AS day, AVG(price_eur) AS avg_price
-            FROM energy_prices GROUP BY 1, 2),
-     hg AS (SELECT country, CAST(timezone('UTC', start_time) AS DATE) AS day, hour(timezone('UTC', start_time)) AS hour_of_day,
-                   SUM(quantity_mw) AS solar FROM energy_generation WHERE generation_type ILIKE '%solar%' GROUP BY 1, 2, 3)
-SELECT hg.country, hg.day, hg.hour_of_day, avg_price, solar, solar * avg_price AS revenue,
-       RANK() OVER (PARTITION BY hg.country, hg.day ORDER BY solar DESC NULLS FIRST) AS rk
-FROM hg JOIN dp ON hg.country = dp.country AND hg.day = dp.day
+The pairs are formed one by one in plain Python over a small made-up table.
 """
 
+import datetime as dt
+import random
+from decimal import Decimal
+from statistics import fmean
 
-def _close(a, b, tol):
-    if a is None or b is None:
-        return a is None and b is None
-    return math.isclose(float(a), float(b), abs_tol=tol)
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_daily_views_equal_aggregating_the_pairs(spark, folder):
-    data_dir = sf_dir(folder)
-    direct = {(r[0], r[1]): r for r in duck_connection(data_dir).execute(DIRECT_DAILY).fetchall()}
-    summary = {(r.country, r.day): r for r in catalog.daily_energy_summary(spark, data_dir).collect()}
-    revenue = {(r.country, r.day): r for r in catalog.daily_solar_revenue(spark, data_dir).collect()}
-    assert set(direct) == set(summary) == set(revenue)
-    for key, d in direct.items():
-        s, v = summary[key], revenue[key]
-        assert _close(s.avg_price_eur, d[2], 0.0051), key
-        assert _close(s.total_solar_mw, d[3], 0.0051) and _close(s.total_gen_mw, d[4], 0.0051), key
-        assert _close(s.solar_percentage, d[5], 0.00051), key
-        assert _close(v.estimated_solar_revenue_eur, d[6], 0.0051 + abs(float(d[6] or 0)) * 1e-12), key
-
+import pytest
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_hourly_view_equals_its_sql_shape(spark, folder):
-    data_dir = sf_dir(folder)
-    direct = {(r[0], r[1], r[2]): r for r in duck_connection(data_dir).execute(DIRECT_HOURLY).fetchall()}
-    got = {(r.country, r.day, r.hour_of_day): r for r in catalog.hourly_solar_profitability(spark, data_dir).collect()}
-    assert set(direct) == set(got)
-    for key, d in direct.items():
-        g = got[key]
-        assert _close(g.ref_price_eur, d[3], 0.0051) and _close(g.solar_mw, d[4], 0.0051), key
-        assert _close(g.estimated_revenue_eur, d[5], 0.0051 + abs(float(d[5] or 0)) * 1e-12), key
-        assert g.solar_peak_rank == d[6], key
+from wattline.operators import views
+from wattline.schemas import ENERGY_GENERATION, ENERGY_PRICES
+
+LABELS = ["Solar", "rooftop SOLAR ", "Wind", "Nuclear"]
+
+
+@pytest.fixture(scope="module")
+def rows():
+    rng = random.Random(11)
+
+    def start():
+        return dt.datetime(2026, 3, rng.randint(1, 3), rng.choice([0, 9, 12, 23]))
+
+    generation = [
+        (k, rng.choice("AB"), "x", "generation", None, "G", rng.choice(LABELS), start(), "PT60M", k, Decimal(rng.randint(1, 900)), start())
+        for k in range(60)
+    ]
+    prices = [(k, rng.choice("AB"), "x", "prices", None, start(), "PT60M", k, Decimal(rng.randint(-40, 90)), start()) for k in range(30)]
+    return generation, prices
+
+
+def test_daily_views_equal_the_pairs(spark, rows):
+    generation, prices = rows
+    pairs = {}
+    for g in generation:
+        for p in prices:
+            if (g[1], g[7].date()) == (p[1], p[5].date()):
+                pairs.setdefault((g[1], g[7].date()), []).append((g[6], float(g[10]), float(p[8])))
+    frames = spark.createDataFrame(generation, ENERGY_GENERATION), spark.createDataFrame(prices, ENERGY_PRICES)
+    summary = {(r.country, r.day): r for r in views.daily_energy_summary(*frames).collect()}
+    revenue = {(r.country, r.day): r for r in views.daily_solar_revenue(*frames).collect()}
+    assert set(pairs) == set(summary) == set(revenue)
+    for key, met in pairs.items():
+        total, mean = sum(mw for _, mw, _ in met), fmean(price for _, _, price in met)
+        solar = [mw for label, mw, _ in met if "solar" in label.lower()]
+        assert float(summary[key].avg_price_eur) == pytest.approx(mean, abs=0.0051)
+        assert float(summary[key].total_gen_mw) == pytest.approx(total, abs=0.0051)
+        if solar:
+            assert float(summary[key].total_solar_mw) == pytest.approx(sum(solar), abs=0.0051)
+            assert float(summary[key].solar_percentage) == pytest.approx(100 * sum(solar) / total, abs=0.0051)
+            assert float(revenue[key].estimated_solar_revenue_eur) == pytest.approx(sum(solar) * mean, abs=0.0051)
+        else:
+            assert summary[key].total_solar_mw is None

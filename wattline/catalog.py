@@ -96,6 +96,17 @@ def generation_point_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.generation_point_times(_tables(spark, data_dir).energy_generation)
 
 
+def price_point_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time each stored price covers, from period start, position and resolution."""
+    return views.price_point_times(_tables(spark, data_dir).energy_prices)
+
+
+def solar_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar revenue per MWh relative to the day's mean price, per area and day."""
+    t = _tables(spark, data_dir)
+    return views.solar_capture_rate(t.energy_generation, t.energy_prices)
+
+
 def daily_energy_mwh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration-weighted daily energy per area and label, each reading dated by its own time."""
     return views.daily_energy_mwh(_tables(spark, data_dir).energy_generation)
@@ -267,20 +278,20 @@ def price_resolution_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored documents flattened to points.
 
 
-def _parsed(t: Tables) -> DataFrame:
-    return documents.parse_documents(fetch.raw_document_store(t.fetch_responses))
+def _parsed(t: Tables, dataset: str | None = None) -> DataFrame:
+    """Parsed stored documents; other datasets' bodies are left out before any are shuffled."""
+    responses = t.fetch_responses if dataset is None else t.fetch_responses.where(F.col("dataset") == dataset)
+    return documents.parse_documents(fetch.raw_document_store(responses))
 
 
 def generation_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored generation documents flattened to one row per valued point of each series' first period."""
-    parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "generation")
-    return documents.document_points(parsed)
+    return documents.document_points(_parsed(_tables(spark, data_dir), "generation"))
 
 
 def price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored price documents flattened to one row per valued point of each series' first period."""
-    parsed = _parsed(_tables(spark, data_dir)).where(F.col("dataset") == "prices")
-    return documents.document_points(parsed)
+    return documents.document_points(_parsed(_tables(spark, data_dir), "prices"))
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def round_decimal(col: Column, digits: int) -> Column:
 def to_measure(value: Column) -> Column:
     """A double reading as decimal(18,6), rounded half away from zero.
 
-    Non-finite values have no decimal form and give NULL.
+    Non-finite values, and those of 10^12 or more, have no such form and give NULL.
     """
     finite = ~(F.isnan(value) | (F.abs(value) == float("inf")))
     return F.when(finite, F.round(value, 6).try_cast("decimal(18,6)"))

@@ -157,11 +157,12 @@ def raw_document_store(responses: DataFrame) -> DataFrame:
     """One stored document per path: the latest successful download of it.
 
     Latest means the largest requested_at, then the largest response_id. A
-    failed later attempt never replaces a stored document. The winner is
-    picked with ``max_by``, aggregated map-side, so a body travels at most
-    once per task and path.
+    failed later attempt never replaces a stored document. Responses are
+    shuffled by path once; the work that follows on each document runs on all
+    of spark.sql.shuffle.partitions partitions, however few files held them.
     """
-    candidates = responses.where(_success() & F.col("path").isNotNull())
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = responses.where(_success() & F.col("path").isNotNull()).repartition(partitions, "path")
     latest = F.max_by(
         F.struct("dataset", "run_date", "country", "response_id", "body"), F.struct("requested_at", "response_id")
     )

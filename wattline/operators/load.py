@@ -1,7 +1,7 @@
 """Validation, first-row-wins reduction and new-key selection for the fact loads.
 
 A landed line is loadable when its period start parses as an instant, it has
-a position and its measure is finite. Among loadable lines with equal keys the
+a position and its measure is finite and below 10^12, as the fact tables hold it. Among loadable lines with equal keys the
 first in file order (run date, then path, then line number) wins, whatever its
 value or resolution. A winner whose key is already stored is dropped: the
 first write wins and stored rows never change.
@@ -15,7 +15,6 @@ from wattline.functions.labels import psr_type_or_missing
 from wattline.functions.numeric import is_finite, to_measure
 from wattline.functions.time import parse_instant, utc_day
 from wattline.operators import enrich
-from wattline.operators.spread import spread
 from wattline.schemas import GENERATION_KEY, PRICE_KEY
 
 # Order of landed lines: run, file, line. Rows parsed straight from documents
@@ -26,6 +25,7 @@ DOCUMENT_ORDER = ["run_date", "path", "series_idx", "point_idx"]
 REASON_BAD_START = "bad_start_time"
 REASON_NULL_POSITION = "null_position"
 REASON_NON_FINITE = "non_finite_value"
+REASON_OUT_OF_RANGE = "value_out_of_range"
 
 
 class Dataset:
@@ -55,6 +55,7 @@ def rejection_reason(start_time, position, value):
         F.when(parse_instant(start_time).isNull(), F.lit(REASON_BAD_START))
         .when(position.isNull(), F.lit(REASON_NULL_POSITION))
         .when(~is_finite(value), F.lit(REASON_NON_FINITE))
+        .when(to_measure(value).isNull(), F.lit(REASON_OUT_OF_RANGE))
     )
 
 
@@ -70,7 +71,7 @@ def checked_lines(points: DataFrame) -> DataFrame:
     quarantined without parsing their text again.
     """
     reason = rejection_reason(F.col("start_time"), F.col("position"), F.col("value"))
-    return spread(points).withColumns({"reason": reason, "start_time": parse_instant(F.col("start_time"))})
+    return points.withColumns({"reason": reason, "start_time": parse_instant(F.col("start_time"))})
 
 
 def rejects_of(checked: DataFrame) -> DataFrame:
@@ -93,8 +94,8 @@ def valid_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
         start = F.col("start_time")
     else:
         start = parse_instant(F.col("start_time"))
-    ok = start.isNotNull() & F.col("position").isNotNull() & is_finite(measure)
-    return spread(rows).where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
+    ok = start.isNotNull() & F.col("position").isNotNull() & to_measure(measure).isNotNull()
+    return rows.where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
 
 
 def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
@@ -218,7 +219,9 @@ def ignored_corrections(
 def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Lines landed more than ``max_lag_days`` after the UTC day of their period start."""
     start = parse_instant(F.col("start_time"))
-    lines = spread(points).dropDuplicates(["path", "line_no"]).select(
+    lines = points.select(
+        "path",
+        "line_no",
         "run_date",
         "type",
         "country",
@@ -229,7 +232,8 @@ def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
     lagged = lines.where(F.col("start").isNotNull()).withColumn(
         "lag_days", F.datediff(F.col("run_date"), utc_day(F.col("start")))
     )
-    late = lagged.where(F.col("lag_days") > max_lag_days)
+    # Few lines are late, so repeats are removed among those only.
+    late = lagged.where(F.col("lag_days") > max_lag_days).dropDuplicates(["path", "line_no"])
     return late.groupBy("run_date", "type").agg(
         F.count(F.lit(1)).alias("late_lines"),
         F.max("lag_days").cast("int").alias("max_lag_days"),

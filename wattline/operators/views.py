@@ -19,7 +19,7 @@ shuffle, and the join is one-to-one on (country, day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wattline.functions.labels import SOLAR_PATTERN, is_solar
 from wattline.functions.numeric import round_decimal, round_ratio, unscaled
@@ -254,18 +254,61 @@ def solar_label_map(production_types: DataFrame, solar_pattern: str = SOLAR_PATT
     )
 
 
-def generation_point_times(generation: DataFrame) -> DataFrame:
-    """The time each stored generation point covers: start + (position - 1) * resolution."""
+def _covered_time() -> list[Column]:
+    """The time a stored row covers: start + (position - 1) * resolution, for one resolution."""
     minutes = resolution_minutes(F.col("resolution"))
     point_start = shift_minutes(F.col("start_time"), (F.col("position") - 1) * minutes)
-    return generation.select(
-        "id",
-        "country",
-        "psr_type",
-        point_start.alias("point_start"),
-        shift_minutes(point_start, minutes).alias("point_end"),
-        minutes.alias("minutes"),
+    return [point_start.alias("point_start"), shift_minutes(point_start, minutes).alias("point_end"), minutes.alias("minutes")]
+
+
+def generation_point_times(generation: DataFrame) -> DataFrame:
+    """The time each stored generation point covers."""
+    return generation.select("id", "country", "psr_type", *_covered_time())
+
+
+def price_point_times(prices: DataFrame) -> DataFrame:
+    """The time each stored price covers, which equals that of generation points of the same interval."""
+    return prices.select("id", "country", *_covered_time(), "price_eur")
+
+
+def solar_capture_rate(generation: DataFrame, prices: DataFrame) -> DataFrame:
+    """How much a MWh of solar earns compared with the day's mean price, per area and UTC day.
+
+    Each solar reading is valued at the mean of its area's prices, weighted by
+    the time their intervals share with its own. Readings without an
+    overlapping price, rows of unknown resolution and NULL measures are left
+    out. capture_rate is NULL when solar output or the mean price is 0.
+    """
+    solar = generation.where(is_solar(F.col("generation_type")) & F.col("quantity_mw").isNotNull())
+    readings = solar.select("id", "country", "quantity_mw", *_covered_time()).where("minutes is not null")
+    priced = price_point_times(prices).where("minutes is not null and price_eur is not null")
+
+    def by_hour(rows: DataFrame, *columns: str) -> DataFrame:
+        """One row per clock hour that the interval touches; intervals last an hour at most."""
+        first, last = F.unix_micros("point_start"), F.unix_micros("point_end")
+        hours = F.sequence(F.floor(first / 3_600_000_000), F.floor((last - 1) / 3_600_000_000))
+        return rows.select("country", first.alias("first"), last.alias("last"), *columns, F.explode(hours).alias("hour"))
+
+    left = by_hour(readings, "id", "point_start", "minutes", "quantity_mw").alias("r")
+    right = by_hour(priced, "price_eur").alias("p")
+    begin = F.greatest("r.first", "p.first")
+    shared = (F.least("r.last", "p.last") - begin).cast("double")
+    valued = (
+        left.join(right, ["country", "hour"])
+        # A pair can meet in two hours; it counts in that in which the overlap begins.
+        .where((shared > 0) & (F.floor(begin / 3_600_000_000) == F.col("hour")))
+        .groupBy("country", "id", "point_start", "r.minutes", "quantity_mw")
+        .agg((F.sum(F.col("price_eur").cast("double") * shared) / F.sum(shared)).alias("price"))
+    )
+    energy = F.col("quantity_mw").cast("double") * F.col("minutes") / 60
+    daily = valued.groupBy("country", utc_day(F.col("point_start")).alias("day")).agg(
+        F.sum(energy).alias("solar_mwh"), F.sum(energy * F.col("price")).alias("solar_revenue_eur")
+    )
+    means = priced.groupBy("country", utc_day(F.col("point_start")).alias("day")).agg(
+        (F.sum(F.col("price_eur").cast("double") * F.col("minutes")) / F.sum("minutes")).alias("mean_price_eur")
     )
+    rate = F.try_divide(F.try_divide("solar_revenue_eur", "solar_mwh"), F.col("mean_price_eur"))
+    return daily.join(means, ["country", "day"], "left").select("*", rate.alias("capture_rate"))
 
 
 def daily_energy_mwh(generation: DataFrame) -> DataFrame:

@@ -19,5 +19,5 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds a committed Spark output."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS") or exists(spark, path)
+    """True when ``path`` holds a committed Spark output; a write that stopped part way leaves none."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")

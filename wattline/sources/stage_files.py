@@ -28,6 +28,8 @@ def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str]) ->
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(*PARTITIONS)
         .csv(f"{root.rstrip('/')}/{stage}")
     )
