@@ -15,6 +15,7 @@ from wattline.operators import views
 from wattline.plans import daily, loading
 from wattline.plans.warehouse import start_run
 from wattline.sources.fact_tables import fact_tables
+from wattline.sources.files import exclusive_writer
 from wattline.sources.tables import Tables
 from wattline.sql import statement
 
@@ -250,3 +251,56 @@ def test_refresh_rewrites_only_touched_days(spark):
     full = views.daily_energy_summary(gen.rows(), pri.rows())
     stored = refresh.read_summary(spark, path)
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+
+
+def test_a_job_reads_stored_rows_in_place_and_writes_only_new_ones(spark):
+    t = Tables(spark, sf_dir("sf0.01"))
+    run_dir, warehouse = start_run(spark, t, "test-in-place")
+    out = loading.load_landed(spark, warehouse, run_dir, t.parsed_points, t.grid_areas, t.production_types, ("prices",))
+    written = spark.read.parquet(f"{warehouse}/energy_prices")
+    assert written.count() == out["prices"].inserted > 0
+    table = fact_tables(spark, warehouse)["energy_prices"]
+    assert table.read().count() == t.energy_prices.count() + written.count()
+    day = dt.date(2026, 1, 2)
+    expected = table.rows().where(F.col("start_time").between("2026-01-02 00:00:00", "2026-01-02 23:59:59.999999"))
+    assert table.rows([day]).count() == expected.count() > 0
+
+
+def test_a_stopped_backfill_resumes_after_the_last_loaded_day(spark, monkeypatch):
+    t = Tables(spark, sf_dir("sf0.01"))
+    no_history = spark.createDataFrame([], t.run_history.schema)
+    first = t.fetch_responses.agg(F.min("run_date")).first()[0]
+    days = [first + dt.timedelta(days=i) for i in range(3)]
+    # Every area answers, so that each day passes its gate.
+    responses = t.fetch_responses.where(F.col("status") == 200)
+    assert all(daily.gate_by_day(responses, days).values())
+
+    def backfill(warehouse, run_dir):
+        args = (responses, t.grid_areas, t.production_types, no_history, first, days[-1], warehouse, run_dir)
+        return [r.status for r in daily.backfill_range(spark, *args).orderBy("run_date").collect()]
+
+    whole_dir, whole = start_run(spark, t, "test-whole")
+    assert backfill(whole, whole_dir) == ["loaded"] * 3
+    run_dir, warehouse = start_run(spark, t, "test-stopped")
+    append, calls = daily.append_new_keys, []
+
+    def stops_on_the_third_day(*args):
+        calls.append(args)
+        if len(calls) == 5:
+            raise KeyboardInterrupt
+        return append(*args)
+
+    monkeypatch.setattr(daily, "append_new_keys", stops_on_the_third_day)
+    with pytest.raises(KeyboardInterrupt):
+        backfill(warehouse, f"{run_dir}/1")
+    assert backfill(warehouse, f"{run_dir}/2") == ["done", "done", "loaded"]
+    assert _facts(spark, warehouse) == _facts(spark, whole)
+
+
+def test_a_second_writer_is_refused(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    run_dir, warehouse = start_run(spark, t, "test-writers")
+    args = (t.parsed_points, t.grid_areas, t.production_types, ("prices",))
+    with exclusive_writer(spark, warehouse), pytest.raises(RuntimeError, match="another job writes"):
+        loading.load_landed(spark, warehouse, f"{run_dir}/1", *args)
+    assert loading.load_landed(spark, warehouse, f"{run_dir}/2", *args)["prices"].offered > 0

@@ -6,7 +6,8 @@ import re
 from tests.conftest import sf_dir
 from wattline import catalog
 from wattline.operators import documents, fetch, views
-from wattline.plans.warehouse import start_run
+from wattline.session import new_run_dir
+from wattline.sources.fact_tables import create_fact_tables, fact_tables
 from wattline.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -38,16 +39,26 @@ def test_solar_filter_reaches_the_scan(spark):
     assert "Contains(lower(generation_type), solar)" in plan
 
 
-def test_fact_table_reads_prune_day_partitions(spark):
-    t = Tables(spark, sf_dir("sf0.01"))
-    _, warehouse = start_run(spark, t, "test-plan")
-    from wattline.sources.fact_tables import FactTable
+def _partitioned_facts(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    warehouse = new_run_dir(spark, "test-plan")
+    create_fact_tables(spark, warehouse, {"energy_generation": t.energy_generation, "energy_prices": t.energy_prices})
+    return fact_tables(spark, warehouse)
+
 
-    table = FactTable(spark, warehouse, "energy_prices")
+def test_fact_table_reads_prune_day_partitions(spark):
+    table = _partitioned_facts(spark)["energy_prices"]
     plan = _text(table.rows([dt.date(2026, 1, 2)]))
     assert "PartitionFilters: [isnotnull(day), (day = 2026-01-02)]" in plan
 
 
+def test_a_published_view_queried_for_a_day_reads_that_day(spark):
+    tables = _partitioned_facts(spark)
+    views.publish_view("daily_energy_summary", tables["energy_generation"].read(), tables["energy_prices"].read())
+    plan = _text(spark.sql("select * from daily_energy_summary where day = date'2026-01-02'"))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*\(day = 2026-01-02\)", plan)) == 2
+
+
 def test_documents_are_parsed_once(spark):
     docs = fetch.raw_document_store(Tables(spark, sf_dir("sf0.01")).fetch_responses)
     plan = _plan(documents.document_points(documents.parse_documents(docs)))

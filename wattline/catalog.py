@@ -192,8 +192,7 @@ def late_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date and dataset: landed lines, repeats, rejects, first-row winners and new keys."""
     t = _tables(spark, data_dir)
-    gen, pri = _winners(t, labelled=False)
-    return load.stage_row_counts(t.parsed_points, gen, pri, t.energy_generation, t.energy_prices)
+    return load.stage_row_counts(t.parsed_points, t.energy_generation, t.energy_prices)
 
 
 # Requests and recorded responses.

@@ -241,37 +241,41 @@ def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
     )
 
 
-def stage_row_counts(
-    points: DataFrame,
-    gen_winners: DataFrame,
-    price_winners: DataFrame,
-    stored_gen: DataFrame,
-    stored_prices: DataFrame,
-) -> DataFrame:
+def stage_row_counts(points: DataFrame, stored_gen: DataFrame, stored_prices: DataFrame) -> DataFrame:
     """Per run date and dataset: lines, repeats, rejects, first-row winners and new keys."""
-    per_line = points.groupBy("run_date", "type", "path", "line_no").agg(F.count(F.lit(1)).alias("copies"))
-    base = per_line.groupBy("run_date", "type").agg(
-        F.sum("copies").alias("rows"), (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows")
+    checked = checked_lines(points)
+    rejected = F.col("reason").isNotNull()
+    per_line = checked.groupBy("run_date", "type", "path", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.bool_or(rejected).alias("rejected")
+    )
+    lines = per_line.groupBy("run_date", "type").agg(
+        F.sum("copies").alias("rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_if("rejected").alias("rejected"),
+    )
+    # Prices have no production code; an empty one stands in, so that both datasets share a key.
+    code = F.when(F.col("type") == GENERATION.name, psr_type_or_missing(F.col("psr_type"))).otherwise("")
+    key = ["type", "country", "psr_type", "start_time", "position"]
+    landed = checked.where(~rejected & F.col("type").isin(list(DATASETS))).withColumn("psr_type", code).select(*key, "run_date")
+    stored = stored_gen.select(F.lit(GENERATION.name).alias("type"), *GENERATION.key).unionByName(
+        stored_prices.select(F.lit(PRICES.name).alias("type"), F.lit("").alias("psr_type"), *PRICES.key)
+    )
+    # The first row wins, so a key's winner is of its smallest run date.
+    winners = (
+        landed.unionByName(stored.dropna().select(*key, F.lit(None).cast("date").alias("run_date")))
+        .groupBy(*key)
+        .agg(F.min("run_date").alias("run_date"), F.bool_and(F.col("run_date").isNotNull()).alias("new"))
+        .where(F.col("run_date").isNotNull())
+        .groupBy("run_date", "type")
+        .agg(F.count(F.lit(1)).alias("winners"), F.count_if("new").alias("new_keys"))
     )
-    rejected = load_rejects(points).groupBy("run_date", "type").agg(F.count(F.lit(1)).alias("rejected"))
-
-    def winners(w, stored, dataset: Dataset):
-        flagged = w.join(
-            stored_keys(stored, dataset).withColumn("stored", F.lit(True)), dataset.key, "left"
-        )
-        return flagged.groupBy("run_date").agg(
-            F.count(F.lit(1)).alias("winners"), F.count_if(F.col("stored").isNull()).alias("new_keys")
-        ).withColumn("type", F.lit(dataset.name))
-
-    won = winners(gen_winners, stored_gen, GENERATION).unionByName(winners(price_winners, stored_prices, PRICES))
-    out = base.join(rejected, ["run_date", "type"], "left").join(won, ["run_date", "type"], "left")
     zero = F.lit(0).cast("long")
-    return out.select(
+    return lines.join(winners, ["run_date", "type"], "left").select(
         "run_date",
         "type",
         "rows",
         "repeated_rows",
-        F.coalesce("rejected", zero).alias("rejected"),
+        "rejected",
         F.coalesce("winners", zero).alias("winners"),
         F.coalesce("new_keys", zero).alias("new_keys"),
     )

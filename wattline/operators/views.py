@@ -28,11 +28,16 @@ from wattline.functions.time import day_start_micros, resolution_minutes, shift_
 DAY_KEY = ["country", "day"]
 
 
+def _start_day(facts: DataFrame) -> Column:
+    """UTC day of start_time: the stored ``day`` where a table is partitioned by it, so that queries for a day read that day only."""
+    return (F.col("day") if "day" in facts.columns else utc_day(F.col("start_time"))).alias("day")
+
+
 def daily_generation_totals(generation: DataFrame, solar_pattern: str = SOLAR_PATTERN) -> DataFrame:
     """Per area and UTC day: solar sum, total sum and row counts of generation."""
     solar = is_solar(F.col("generation_type"), solar_pattern)
     return (
-        generation.select("country", utc_day(F.col("start_time")).alias("day"), "quantity_mw", solar.alias("solar"))
+        generation.select("country", _start_day(generation), "quantity_mw", solar.alias("solar"))
         .groupBy(*DAY_KEY)
         .agg(
             F.sum(F.when(F.col("solar"), F.col("quantity_mw"))).alias("solar_sum"),
@@ -46,7 +51,7 @@ def daily_generation_totals(generation: DataFrame, solar_pattern: str = SOLAR_PA
 def daily_price_totals(prices: DataFrame) -> DataFrame:
     """Per area and UTC day: price rows n, non-null prices m and their sum P."""
     return (
-        prices.select("country", utc_day(F.col("start_time")).alias("day"), "price_eur")
+        prices.select("country", _start_day(prices), "price_eur")
         .groupBy(*DAY_KEY)
         .agg(
             F.count(F.lit(1)).alias("price_rows"),
@@ -122,7 +127,7 @@ def hourly_solar(generation: DataFrame, solar_pattern: str = SOLAR_PATTERN) -> D
         generation.where(is_solar(F.col("generation_type"), solar_pattern))
         .select(
             "country",
-            utc_day(F.col("start_time")).alias("day"),
+            _start_day(generation),
             utc_hour(F.col("start_time")).alias("hour_of_day"),
             "quantity_mw",
         )
@@ -191,10 +196,10 @@ def solar_peak_hours(generation: DataFrame, prices: DataFrame, solar_pattern: st
 
 def daily_join_fanout(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """How many rows the published daily views pair per area-day, and the inflation factor."""
-    gen = generation.select("country", utc_day(F.col("start_time")).alias("day")).groupBy(*DAY_KEY).agg(
+    gen = generation.select("country", _start_day(generation)).groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("generation_rows")
     )
-    pri = prices.select("country", utc_day(F.col("start_time")).alias("day")).groupBy(*DAY_KEY).agg(
+    pri = prices.select("country", _start_day(prices)).groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("price_rows")
     )
     return gen.join(pri, DAY_KEY, "inner").select(
@@ -213,7 +218,7 @@ def generation_mix_daily(generation: DataFrame) -> DataFrame:
     No price join, so nothing is inflated. The share is rounded once to 3 places.
     """
     per_label = (
-        generation.select("country", utc_day(F.col("start_time")).alias("day"), "generation_type", "quantity_mw")
+        generation.select("country", _start_day(generation), "generation_type", "quantity_mw")
         .groupBy("country", "day", "generation_type")
         .agg(F.sum("quantity_mw").cast("decimal(38,6)").alias("mw_sum"))
     )
@@ -229,7 +234,7 @@ def generation_mix_daily(generation: DataFrame) -> DataFrame:
 def area_day_coverage(generation: DataFrame, prices: DataFrame, solar_pattern: str = SOLAR_PATTERN) -> DataFrame:
     """Which area-days have generation, prices or both, and so which views show them."""
     gen = daily_generation_totals(generation, solar_pattern).select(*DAY_KEY, "generation_rows", "solar_rows")
-    pri = prices.select("country", utc_day(F.col("start_time")).alias("day")).groupBy(*DAY_KEY).agg(
+    pri = prices.select("country", _start_day(prices)).groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("price_rows")
     )
     both = gen.join(pri, DAY_KEY, "full_outer")
@@ -362,7 +367,7 @@ def negative_prices_daily(prices: DataFrame) -> DataFrame:
     the day has no price).
     """
     per_day = (
-        prices.select("country", utc_day(F.col("start_time")).alias("day"), "price_eur")
+        prices.select("country", _start_day(prices), "price_eur")
         .groupBy(*DAY_KEY)
         .agg(
             F.count(F.lit(1)).alias("price_rows"),
@@ -400,7 +405,8 @@ def publish_views(generation: DataFrame, prices: DataFrame, global_views: bool =
     """Register the four published views, replacing any earlier definition.
 
     The views stay lazy: each query against them plans from the current fact
-    tables. With ``global_views`` they are visible to every session of the
+    tables. Over tables with their ``day`` partition column, a query for some
+    days reads those partitions only. With ``global_views`` they are visible to every session of the
     application under ``global_temp``.
     """
     for name in PUBLISHED_VIEWS:

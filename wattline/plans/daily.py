@@ -1,16 +1,17 @@
 """The daily job and backfills over recorded responses.
 
 A day runs fetch (store documents, check the coverage gate), parse, enrich
-and load. Several days are processed as one Spark job rather than one job per
-day: first-row-wins orders rows by run date before document path, series and
-point, so the earliest day wins every key conflict, exactly as if the days had
-been loaded one after another. Days whose gate fails are stored but not
-loaded, and a backfill loads nothing from the first failing day on.
+and load. A backfill stores, parses and enriches its days together, then loads
+them one after another in date order, so the earliest day wins every key
+conflict and a stopped backfill resumes at the first day not recorded as
+loaded. Days whose gate fails are stored but not loaded, and a backfill loads
+nothing from the first failing day on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,7 +20,7 @@ from wattline.operators import documents, enrich, fetch, load, schedule
 from wattline.plans.loading import TABLE_OF, append_new_keys
 from wattline.plans.stages import POINT_ORDER
 from wattline.schemas import DOCUMENT_POINTS
-from wattline.sources import raw_store, stage_files
+from wattline.sources import files, raw_store, stage_files
 from wattline.sources.fact_tables import FactTable
 
 STATUS_DONE = "done"
@@ -27,6 +28,8 @@ STATUS_LOADED = "loaded"
 STATUS_GATE_FAILED = "gate_failed"
 STATUS_HELD_BACK = "held_back"
 
+BACKFILL_RUNS = "run_date date, status string, generation_inserted long, prices_inserted long"
+
 
 class GateFailed(RuntimeError):
     """The fetch of a run date did not pass its coverage gate."""
@@ -76,15 +79,16 @@ def run_days(
     plan: DayPlan,
     warehouse: str,
     run_dir: str,
-) -> tuple[DataFrame, dict]:
-    """Store, parse, enrich and load the days of ``plan``.
+    on_loaded: Callable[[dt.date, dict[str, int]], None] = lambda day, inserted: None,
+) -> tuple[DataFrame, dict[dt.date, dict[str, int]]]:
+    """Store, parse and enrich the days of ``plan``, then load them in date order.
 
-    Returns per-document statistics of the stored days and the load outcome
-    per dataset.
+    Returns per-document statistics of the stored days and the rows inserted
+    per loaded day and dataset. ``on_loaded`` is called after each day's load.
     """
     store = f"{warehouse}/raw_documents"
     stage_root = f"{warehouse}/stages"
-    outcomes = {}
+    inserted: dict[dt.date, dict[str, int]] = {}
     if plan.stored:
         day_responses = responses.where(F.col("run_date").isin(plan.stored))
         raw_store.write_documents(fetch.raw_document_store(day_responses), store)
@@ -111,25 +115,19 @@ def run_days(
         }
         for name in ("generation", "prices"):
             stage_files.write_day_files(enriched[name], stage_root, f"enriched_{name}", POINT_ORDER)
-        for name in ("generation", "prices"):
-            dataset = load.DATASETS[name]
-            winners = load.first_row_winners(points, grid_areas, production_types, dataset, load.DOCUMENT_ORDER)
-            table = FactTable(spark, warehouse, TABLE_OF[name])
-            outcomes[name] = append_new_keys(spark, table, winners, dataset, f"{run_dir}/staged-{name}")
-    return doc_stats, outcomes
-
-
-def _inserted_by_day(outcomes: dict) -> DataFrame | None:
-    parts = [
-        o.new_rows.groupBy("run_date").count().withColumn("dataset", F.lit(name))
-        for name, o in outcomes.items()
-    ]
-    if not parts:
-        return None
-    return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-
-
-def daily_report(spark: SparkSession, doc_stats: DataFrame, outcomes: dict) -> DataFrame:
+        for day in plan.loaded:
+            rows = points.where(F.col("run_date") == F.lit(day))
+            inserted[day] = {}
+            for name, dataset in load.DATASETS.items():
+                winners = load.first_row_winners(rows, grid_areas, production_types, dataset, load.DOCUMENT_ORDER)
+                table = FactTable(spark, warehouse, TABLE_OF[name])
+                outcome = append_new_keys(spark, table, winners, dataset, f"{run_dir}/staged-{name}/{day}")
+                inserted[day][name] = outcome.inserted
+            on_loaded(day, inserted[day])
+    return doc_stats, inserted
+
+
+def daily_report(spark: SparkSession, doc_stats: DataFrame, inserted_rows: dict[str, int]) -> DataFrame:
     """One row per dataset: documents stored, documents rejected, points parsed, rows inserted."""
     datasets = spark.createDataFrame([(d,) for d in fetch.DATASETS], "dataset string")
     stats = doc_stats.groupBy("dataset").agg(
@@ -137,9 +135,7 @@ def daily_report(spark: SparkSession, doc_stats: DataFrame, outcomes: dict) -> D
         F.count_if(F.col("rejected")).alias("rejected_documents"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("points"),
     )
-    inserted = spark.createDataFrame(
-        [(name, o.inserted) for name, o in outcomes.items()], "dataset string, inserted long"
-    )
+    inserted = spark.createDataFrame(list(inserted_rows.items()), "dataset string, inserted long")
     zero = F.lit(0).cast("long")
     return (
         datasets.join(stats, "dataset", "left")
@@ -171,10 +167,11 @@ def daily_run(
     """
     ok = gate_by_day(responses, [run_date])
     plan = plan_days([run_date], set(), ok)
-    doc_stats, outcomes = run_days(spark, responses, grid_areas, production_types, plan, warehouse, run_dir)
+    with files.exclusive_writer(spark, warehouse):
+        doc_stats, inserted = run_days(spark, responses, grid_areas, production_types, plan, warehouse, run_dir)
     if fail_on_gate and not ok[run_date]:
         raise GateFailed(f"fetch coverage gate failed for {run_date}")
-    return daily_report(spark, doc_stats, outcomes)
+    return daily_report(spark, doc_stats, inserted.get(run_date, {}))
 
 
 def backfill_range(
@@ -190,32 +187,32 @@ def backfill_range(
 ) -> DataFrame:
     """Run every outstanding day of [first, last] in date order, stopping at the first failing gate.
 
-    Days with a successful load in the scheduler record are 'done'. The
-    outcome of each day is appended to ``{warehouse}/backfill_runs``; a rerun
-    after a stop loads only what is missing, since stored keys are skipped.
+    Days with a successful load in the scheduler record are 'done', and so are
+    those that ``{warehouse}/backfill_runs`` records as loaded. Each day's
+    outcome is added there, that of a loaded day as soon as it is loaded.
     """
+    runs = f"{warehouse}/backfill_runs"
+
+    def record(rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, BACKFILL_RUNS).coalesce(1).write.mode("append").parquet(runs)
+
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    done = {r[0] for r in schedule.done_days(run_history).where(F.col("run_date").between(first, last)).collect()}
-    todo = [d for d in days if d not in done]
-    plan = plan_days(days, done, gate_by_day(responses, todo) if todo else {})
-    _, outcomes = run_days(spark, responses, grid_areas, production_types, plan, warehouse, run_dir)
-    statuses = spark.createDataFrame(sorted(plan.status.items()), "run_date date, status string")
-    counts = _inserted_by_day(outcomes)
-    zero = F.lit(0).cast("long")
-    if counts is None:
-        report = statuses.select("run_date", "status", zero.alias("generation_inserted"), zero.alias("prices_inserted"))
-    else:
-        pivot = counts.groupBy("run_date").agg(
-            F.sum(F.when(F.col("dataset") == "generation", F.col("count"))).alias("g"),
-            F.sum(F.when(F.col("dataset") == "prices", F.col("count"))).alias("p"),
-        )
-        report = statuses.join(pivot, "run_date", "left").select(
-            "run_date",
-            "status",
-            F.coalesce("g", zero).cast("long").alias("generation_inserted"),
-            F.coalesce("p", zero).cast("long").alias("prices_inserted"),
+    with files.exclusive_writer(spark, warehouse):
+        finished = schedule.done_days(run_history)
+        if files.exists(spark, runs):
+            earlier = spark.read.schema(BACKFILL_RUNS).parquet(runs)
+            finished = finished.unionByName(earlier.where(F.col("status") == STATUS_LOADED).select("run_date"))
+        done = {r[0] for r in finished.where(F.col("run_date").between(first, last)).distinct().collect()}
+        todo = [d for d in days if d not in done]
+        plan = plan_days(days, done, gate_by_day(responses, todo) if todo else {})
+
+        def outcome(day: dt.date, inserted: dict[str, int]) -> tuple:
+            return day, plan.status[day], inserted.get("generation", 0), inserted.get("prices", 0)
+
+        _, inserted = run_days(
+            spark, responses, grid_areas, production_types, plan, warehouse, run_dir, lambda *loaded: record([outcome(*loaded)])
         )
-    report.write.mode("errorifexists").parquet(f"{run_dir}/backfill_report")
-    outcome = spark.read.parquet(f"{run_dir}/backfill_report")
-    outcome.write.mode("append").parquet(f"{warehouse}/backfill_runs")
-    return outcome
+        others = [outcome(day, {}) for day in days if day not in inserted]
+        if others:
+            record(others)
+    return spark.createDataFrame([outcome(day, inserted.get(day, {})) for day in days], BACKFILL_RUNS)

@@ -3,6 +3,9 @@ storage Spark can write to (HDFS, object stores, local disk) works the same."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output; a write that stopped part way leaves none."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+@contextmanager
+def exclusive_writer(spark: SparkSession, root: str) -> Iterator[None]:
+    """Refuse a second writer of the tables under ``root`` while the block runs.
+
+    The file ``{root}/_writer`` marks the folder as taken. It is removed at the
+    end, also after an error; after a killed application, remove it by hand.
+    """
+    path = f"{root.rstrip('/')}/_writer"
+    fs, p = _fs_path(spark, path)
+    if not fs.createNewFile(p):
+        raise RuntimeError(f"another job writes to {root}; if none is running, remove {path}")
+    try:
+        yield
+    finally:
+        fs.delete(p, False)
