@@ -10,7 +10,8 @@ from tests.conftest import sf_dir
 from wattline.operators import documents as doc_ops, fetch
 from wattline.plans import loading
 from wattline.plans.warehouse import start_run
-from wattline.schemas import FETCH_RESPONSES
+from wattline.schemas import FETCH_RESPONSES, GRID_AREAS, PARSED_POINTS, PRODUCTION_TYPES
+from wattline.session import new_run_dir
 from wattline.sources.fact_tables import FactTable
 from wattline.sources.tables import Tables
 from wattline.streaming import coverage, documents, loads
@@ -45,6 +46,7 @@ def test_load_stream_survives_restart_and_repeated_file(spark):
     # The first day's file lands a second time under another name.
     _land(t.parsed_points.where(F.col("run_date") == days[0]), landing, "again", 1_700_000_100)
     loads.start_load_stream(spark, f"file:{landing}/*", warehouse, checkpoint, "prices", t.grid_areas, t.production_types).awaitTermination()
+    loads.load_last_date(spark, warehouse, checkpoint, "prices", t.grid_areas, t.production_types)
     streamed = table.rows().where(F.col("id") > before)
 
     run_b, wh_b = start_run(spark, t, "test-batch-load")
@@ -53,6 +55,34 @@ def test_load_stream_survives_restart_and_repeated_file(spark):
     assert streamed.select("id").distinct().count() == streamed.count()
 
 
+def test_files_of_a_run_date_may_arrive_in_any_order(spark):
+    # Landed lines made up for the test: three files of a date share a key, then a late file follows.
+    areas = spark.createDataFrame([("AA", "Area A", "Z-A")], GRID_AREAS)
+    types = spark.createDataFrame([], PRODUCTION_TYPES)
+    day, following = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+
+    def line(run, path, position, value):
+        return (run, path, 1, "AA", "Z", "prices", "", "2026-02-01T00:00Z", "PT60M", position, value)
+
+    run_dir = new_run_dir(spark, "test-arrivals")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    prices = FactTable(spark, run_dir, "energy_prices")
+    prices.create()
+
+    def arrive(number, row):
+        _land(spark.createDataFrame([row], PARSED_POINTS), landing, f"file-{number}", 1_700_000_000 + number)
+        loads.start_load_stream(spark, f"file:{landing}/*", run_dir, f"{run_dir}/stream", "prices", areas, types).awaitTermination()
+        return sorted((r.position, float(r.price_eur)) for r in prices.rows().collect())
+
+    assert arrive(1, line(day, "c.csv", 1, 3.0)) == []
+    assert arrive(2, line(day, "b.csv", 1, 2.0)) == []
+    assert arrive(3, line(day, "a.csv", 1, 1.0)) == []
+    assert arrive(4, line(following, "a.csv", 2, 5.0)) == [(1, 1.0)]
+    assert arrive(5, line(day, "0.csv", 3, 7.0)) == [(1, 1.0), (3, 7.0)]
+    loads.load_last_date(spark, run_dir, f"{run_dir}/stream", "prices", areas, types)
+    assert sorted(r.position for r in prices.rows().collect()) == [1, 2, 3]
+
+
 def _response(rid, path, requested_at, status, body, run_date=dt.date(2026, 2, 1), dataset="prices", country="AA"):
     return (rid, run_date, dataset, country, 1, requested_at, status, None, path, body)
 
