@@ -88,6 +88,8 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 Transport = Callable[[dict], tuple]
+#: Responses that a task holds before it hands them on.
+RESPONSES_HELD = 16
 
 
 def fetch_documents(plan: DataFrame, transport: Transport, max_parallel_requests: int = 4) -> DataFrame:
@@ -96,14 +98,16 @@ def fetch_documents(plan: DataFrame, transport: Transport, max_parallel_requests
     ``transport(params) -> (status, body, error)`` performs one request with
     a 30 second timeout; it returns a NULL status on a timeout and must not
     raise. Requests are spread over ``max_parallel_requests`` tasks, which caps
-    the request rate on the service. The result should be written once and
+    the request rate on the service. ``params`` holds every column of the plan,
+    also those added to :func:`request_plan`. The result should be written once and
     read back, since Spark may run a task again.
     """
 
     def send(batches):
-        for pdf in batches:
+        parts = (pdf[at : at + RESPONSES_HELD] for pdf in batches for at in range(0, len(pdf), RESPONSES_HELD))
+        for part in parts:
             out = []
-            for rec in pdf.to_dict("records"):
+            for rec in part.to_dict("records"):
                 params = dict(rec)
                 requested_at = pd.Timestamp.now(tz="UTC")
                 try:

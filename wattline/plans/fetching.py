@@ -13,7 +13,7 @@ from wattline.sources import files, raw_store
 
 def fetch_stage(
     spark: SparkSession,
-    grid_areas: DataFrame,
+    plan: DataFrame,
     run_date: dt.date,
     transport: fetch.Transport,
     warehouse: str,
@@ -21,7 +21,7 @@ def fetch_stage(
     max_parallel_requests: int = 4,
     fail_on_gate: bool = False,
 ) -> DataFrame:
-    """Fetch both datasets of ``run_date`` for every area and store the documents.
+    """Send the requests that ``plan`` holds for ``run_date`` and store the documents.
 
     The responses are written once to ``{warehouse}/fetch_responses`` (Spark
     may rerun a task, and a request must not be sent twice for one record);
@@ -29,8 +29,7 @@ def fetch_stage(
     partitions. Returns the coverage gate of the day. With ``fail_on_gate``
     a failing gate raises after the documents of the passing dataset are stored.
     """
-    plan = fetch.request_plan(grid_areas, run_date, run_date)
-    responses = fetch.fetch_documents(plan, transport, max_parallel_requests)
+    responses = fetch.fetch_documents(plan.where(F.col("run_date") == F.lit(run_date)), transport, max_parallel_requests)
     first_id = 1
     log_path = f"{warehouse}/fetch_responses"
     if files.exists(spark, log_path):
@@ -38,7 +37,7 @@ def fetch_stage(
     batch = f"{run_dir}/responses"
     responses.withColumn("attempt", F.lit(1)).write.mode("errorifexists").parquet(batch)
     recorded = spark.read.parquet(batch).withColumn("response_id", F.lit(first_id) + F.monotonically_increasing_id())
-    recorded.write.mode("append").parquet(log_path)
+    recorded.write.mode("append").partitionBy("run_date").parquet(log_path)
     recorded = spark.read.parquet(log_path).where(F.col("run_date") == F.lit(run_date))
     raw_store.write_documents(fetch.raw_document_store(recorded), f"{warehouse}/raw_documents")
     gate = fetch.fetch_coverage_gate(recorded)
