@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
@@ -93,7 +94,7 @@ def _price_doc(values):
             f"<resolution>PT60M</resolution>{pts}</Period></TimeSeries></Doc>")
 
 
-def test_parse_stream_keeps_latest_document_per_path(spark):
+def test_parse_stream_keeps_latest_document_per_path(spark, monkeypatch):
     # Responses made up for the test: two versions of one document and a broken refetch of another.
     p, q = "raw/prices/2026/02/01/prices_AA.xml", "raw/prices/2026/02/01/prices_BB.xml"
     t1, t2, t3 = (dt.datetime(2026, 2, 2, h) for h in (3, 4, 5))
@@ -107,6 +108,18 @@ def test_parse_stream_keeps_latest_document_per_path(spark):
     documents.start_parse_stream(spark, f"file:{landing}/*", f"file:{state}", f"file:{state}/ck").awaitTermination()
     got = sorted((r.path, r.position, r.value) for r in documents.current_points(spark, f"file:{state}").collect())
     assert got == [(p, 1, 20.0), (p, 2, 21.0)]
+    # A batch that stopped before its state was written lists its rejected document once when it runs again.
+    again, scratch = new_run_dir(spark, "test-replay"), new_run_dir(spark, "test-replay")
+    batch = spark.createDataFrame(later, FETCH_RESPONSES)
+
+    def stops(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(documents, "replace_partitions", stops)
+        documents.apply_responses(spark, batch, again, f"{scratch}/1")
+    documents.apply_responses(spark, batch, again, f"{scratch}/2")
+    assert [r.path for r in spark.read.parquet(f"{again}/rejected_documents").collect()] == [q]
     all_rows = spark.createDataFrame(later + earlier, FETCH_RESPONSES)
     expected = doc_ops.document_points(doc_ops.parse_documents(fetch.raw_document_store(all_rows)))
     assert sorted(tuple(r) for r in expected.collect()) == sorted(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from wattline.operators import documents, enrich
 from wattline.schemas import DOCUMENT_POINTS
+from wattline.session import new_run_dir
 from wattline.sources import stage_files
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,10 @@ def parse_stage(spark: SparkSession, stored_documents: DataFrame, first: dt.date
     Rejected documents are recorded under ``{out_root}/rejected_documents``.
     Returns the parsed rows as read back from the day files.
     """
-    parsed = documents.parse_documents(in_range(stored_documents, first, last))
+    # Parsed once into a written table, which the rejects and the points both read.
+    parsed_path = new_run_dir(spark, "parsed-documents")
+    documents.parse_documents(in_range(stored_documents, first, last)).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
     documents.rejected_documents(parsed).write.mode("append").parquet(f"{out_root}/rejected_documents")
     counts = Observation("parsed rows")
     points = documents.document_points(parsed).observe(
