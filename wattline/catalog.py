@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.operators import documents, enrich, fetch, load, quality, schedule, views
-from wattline.plans import daily, loading, refresh, stages
+from wattline.operators import documents, enrich, fetch, load, market, quality, refetch, schedule, views
+from wattline.plans import corrections, daily, loading, rebuild, refresh, stages
+from wattline.plans.market import write_hourly_market
 from wattline.plans.warehouse import start_run as warehouse_run
 from wattline.session import configure, new_run_dir
 from wattline.sources import fact_tables
-from wattline.sources.tables import Tables
+from wattline.sources.tables import Tables, table_path
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -118,6 +119,17 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.ingest_latency(t.energy_generation, t.energy_prices)
 
 
+def hourly_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, solar energy and mean price per area and UTC hour, stored by day."""
+    t = _tables(spark, data_dir)
+    return write_hourly_market(spark, t.energy_generation, t.energy_prices, new_run_dir(spark, "hourly-market"))
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's prices on its latest day, as forecast from earlier days and as last known."""
+    return market.price_forecast(hourly_market_table(spark, data_dir))
+
+
 # Enrichment of landed points.
 
 
@@ -205,6 +217,13 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.request_plan(t.grid_areas, first, last)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of the recorded run dates that still have no usable document, with the reason."""
+    responses = _tables(spark, data_dir).fetch_responses
+    parsed = documents.parse_documents(fetch.raw_document_store(responses))
+    return refetch.refetch_plan(request_plan(spark, data_dir), responses, parsed)
+
+
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that count as a successful download, with the body length."""
     return fetch.successful_fetches(_tables(spark, data_dir).fetch_responses)
@@ -393,3 +412,20 @@ def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative day-ahead prices per area and UTC day: rows, lowest price and share."""
     return views.negative_prices_daily(_tables(spark, data_dir).energy_prices)
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write corrected fact tables in which the last landed measure counts; returns the changes."""
+    t = _tables(spark, data_dir)
+    stored = {name: table_path(data_dir, name) for name in fact_tables.FACT_SCHEMAS}
+    warehouse = new_run_dir(spark, "corrections")
+    return corrections.apply_corrections(spark, stored, t.parsed_points, t.grid_areas, t.production_types, warehouse)[1]
+
+
+def rebuild_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both fact tables from the stored documents; differences per type, area and day."""
+    t = _tables(spark, data_dir)
+    stored = {"energy_generation": t.energy_generation, "energy_prices": t.energy_prices}
+    return rebuild.rebuild_fact_tables(
+        spark, t.fetch_responses, t.grid_areas, t.production_types, stored, new_run_dir(spark, "rebuild")
+    )

@@ -51,3 +51,8 @@ def resolution_minutes(resolution: Column) -> Column:
         .when(resolution == "PT30M", F.lit(30))
         .when(resolution == "PT60M", F.lit(60))
     )
+
+
+def clock_hours(first: Column, last: Column) -> Column:
+    """Hours since the epoch that the time from `first` to `last`, in epoch microseconds, covers in part."""
+    return F.sequence(F.floor(first / MICROS_PER_HOUR), F.floor((last - 1) / MICROS_PER_HOUR))

@@ -98,15 +98,17 @@ def valid_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.where(ok).withColumns({"start_time": start, dataset.measure: to_measure(measure)})
 
 
-def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER) -> DataFrame:
+def first_row_wins(rows: DataFrame, dataset: Dataset, order=FILE_ORDER, pick=F.min_by) -> DataFrame:
     """One row per key among loadable rows: the first in ``order`` (run_date, path, line_no).
 
+    With ``pick=F.max_by`` the last row wins instead.
+
     Every column of ``rows`` outside the key is carried from the winning row.
     ``min_by`` is aggregated map-side before the shuffle, so a key repeated
     many times (or a hot area) costs one row per task, not one per copy.
     """
     payload = [c for c in rows.columns if c not in dataset.key]
-    winner = F.min_by(F.struct(*payload), F.struct(*order)).alias("w")
+    winner = pick(F.struct(*payload), F.struct(*order)).alias("w")
     return (
         valid_rows(rows, dataset)
         .groupBy(*dataset.key)
@@ -122,6 +124,7 @@ def first_row_winners(
     dataset: Dataset,
     order=FILE_ORDER,
     labelled: bool = True,
+    pick=F.min_by,
 ) -> DataFrame:
     """First-row-wins rows of one dataset of landed points, labelled as enrichment does.
 
@@ -134,7 +137,7 @@ def first_row_winners(
         rows = enrich.generation_rows(points, within_file)
     else:
         rows = enrich.price_rows(points, within_file)
-    winners = first_row_wins(rows.drop("type"), dataset, order)
+    winners = first_row_wins(rows.drop("type"), dataset, order, pick)
     if not labelled:
         return winners
     if dataset.name == "generation":
@@ -216,6 +219,18 @@ def ignored_corrections(
     return one(gen_winners, stored_gen, GENERATION).unionByName(one(price_winners, stored_prices, PRICES))
 
 
+def corrections(last_rows: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
+    """Last-row winners that change the stored table: new keys, and those stored with another measure or resolution.
+
+    Adds stored_id, old_value and old_resolution, which are NULL for new keys.
+    """
+    before = stored.select(
+        *dataset.key, F.col("id").alias("stored_id"), F.col(dataset.measure).alias("old_value"), F.col("resolution").alias("old_resolution")
+    )
+    same = F.col(dataset.measure).eqNullSafe(F.col("old_value")) & F.col("resolution").eqNullSafe(F.col("old_resolution"))
+    return last_rows.join(before, dataset.key, "left").where(F.col("stored_id").isNull() | ~same)
+
+
 def late_landed_rows(points: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Lines landed more than ``max_lag_days`` after the UTC day of their period start."""
     start = parse_instant(F.col("start_time"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wattline.functions.labels import SOLAR_PATTERN, is_solar
 from wattline.functions.numeric import round_decimal, round_ratio, unscaled
-from wattline.functions.time import day_start_micros, resolution_minutes, shift_minutes, utc_day, utc_hour
+from wattline.functions.time import MICROS_PER_HOUR, clock_hours, day_start_micros, resolution_minutes, shift_minutes, utc_day, utc_hour
 
 DAY_KEY = ["country", "day"]
 
@@ -259,7 +259,7 @@ def solar_label_map(production_types: DataFrame, solar_pattern: str = SOLAR_PATT
     )
 
 
-def _covered_time() -> list[Column]:
+def covered_time() -> list[Column]:
     """The time a stored row covers: start + (position - 1) * resolution, for one resolution."""
     minutes = resolution_minutes(F.col("resolution"))
     point_start = shift_minutes(F.col("start_time"), (F.col("position") - 1) * minutes)
@@ -268,12 +268,12 @@ def _covered_time() -> list[Column]:
 
 def generation_point_times(generation: DataFrame) -> DataFrame:
     """The time each stored generation point covers."""
-    return generation.select("id", "country", "psr_type", *_covered_time())
+    return generation.select("id", "country", "psr_type", *covered_time())
 
 
 def price_point_times(prices: DataFrame) -> DataFrame:
     """The time each stored price covers, which equals that of generation points of the same interval."""
-    return prices.select("id", "country", *_covered_time(), "price_eur")
+    return prices.select("id", "country", *covered_time(), "price_eur")
 
 
 def solar_capture_rate(generation: DataFrame, prices: DataFrame) -> DataFrame:
@@ -285,14 +285,13 @@ def solar_capture_rate(generation: DataFrame, prices: DataFrame) -> DataFrame:
     out. capture_rate is NULL when solar output or the mean price is 0.
     """
     solar = generation.where(is_solar(F.col("generation_type")) & F.col("quantity_mw").isNotNull())
-    readings = solar.select("id", "country", "quantity_mw", *_covered_time()).where("minutes is not null")
+    readings = solar.select("id", "country", "quantity_mw", *covered_time()).where("minutes is not null")
     priced = price_point_times(prices).where("minutes is not null and price_eur is not null")
 
     def by_hour(rows: DataFrame, *columns: str) -> DataFrame:
         """One row per clock hour that the interval touches; intervals last an hour at most."""
         first, last = F.unix_micros("point_start"), F.unix_micros("point_end")
-        hours = F.sequence(F.floor(first / 3_600_000_000), F.floor((last - 1) / 3_600_000_000))
-        return rows.select("country", first.alias("first"), last.alias("last"), *columns, F.explode(hours).alias("hour"))
+        return rows.select("country", first.alias("first"), last.alias("last"), *columns, F.explode(clock_hours(first, last)).alias("hour"))
 
     left = by_hour(readings, "id", "point_start", "minutes", "quantity_mw").alias("r")
     right = by_hour(priced, "price_eur").alias("p")
@@ -301,7 +300,7 @@ def solar_capture_rate(generation: DataFrame, prices: DataFrame) -> DataFrame:
     valued = (
         left.join(right, ["country", "hour"])
         # A pair can meet in two hours; it counts in that in which the overlap begins.
-        .where((shared > 0) & (F.floor(begin / 3_600_000_000) == F.col("hour")))
+        .where((shared > 0) & (F.floor(begin / MICROS_PER_HOUR) == F.col("hour")))
         .groupBy("country", "id", "point_start", "r.minutes", "quantity_mw")
         .agg((F.sum(F.col("price_eur").cast("double") * shared) / F.sum(shared)).alias("price"))
     )

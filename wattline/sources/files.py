@@ -26,6 +26,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly below ``path``, in order of name; nothing if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(str(status.getPath().toString()) for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 @contextmanager
 def exclusive_writer(spark: SparkSession, root: str) -> Iterator[None]:
     """Refuse a second writer of the tables under ``root`` while the block runs.
