@@ -115,7 +115,11 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 def _verifier(n: int, threshold: float):
     def verify(key: tuple, table: pa.Table) -> pa.Table:
         _, first, second = (k.as_py() for k in key)
-        ids = table.column("id").to_numpy()
+        ids, once = np.unique(table.column("id").to_numpy(), return_index=True)
+        if len(once) < table.num_rows:
+            table = table.take(once)
+        else:
+            ids = table.column("id").to_numpy()
         copies = table.column("copies").to_numpy()
         block = table.column("block").to_numpy()
         order = np.argsort(ids, kind="stable")
@@ -167,8 +171,9 @@ def near_duplicates(
 
     Null and empty texts, and texts without a word, have no n-grams: they are
     linked to nothing and form a class of their own. A text of fewer than n
-    words has one n-gram of all its words. Ids must be unique and not null;
-    other columns are ignored. A pair at the threshold is found with the given
+    words has one n-gram of all its words. Rows that repeat an id and its text
+    count as copies of each other. A row without an id counts as a copy of those
+    with the same set, and is linked to no others. Other columns are ignored. A pair at the threshold is found with the given
     recall; pairs that are found are verified exactly.
     """
     bands, rows = choose_bands(threshold, recall, hashes)
@@ -232,6 +237,9 @@ def near_duplicates(
 
 
 def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
-    """The documents without near duplicates: of each class, the one with the smallest id stays."""
+    """The documents without near duplicates: of each class, the one with the smallest id stays.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
     repeated = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col) != F.col("class_id"))
     return docs.join(repeated.select(id_col), id_col, "left_anti").select(docs.columns)
