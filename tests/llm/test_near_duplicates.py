@@ -100,10 +100,29 @@ def test_passages_of_items_are_found_with_edits(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.15, 0.25])
+def test_passages_with_misspelt_words_are_found(spark, share):
+    # Made up for the test: items copied with letters deliberately replaced, lost and inserted.
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8))) for _ in range(600)]
+    items = [(k, " ".join(rng.choice(vocabulary) for _ in range(rng.randint(12, 24)))) for k in range(150)]
+    rows = []
+    for k, value in items:
+        letters = list(value)
+        for at in rng.sample(range(len(letters)), int(share * len(letters))):
+            letters[at] = rng.choice(["", "q", letters[at] + "q"])
+        around = [" ".join(rng.choice(vocabulary) for _ in range(40)) for _ in range(2)]
+        rows.append((k, f"{around[0]} {''.join(letters)} {around[1]}"))
+    found = decontamination.find_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sum(r["doc_id"] == r["item_id"] for r in found.collect()) >= (0.9 if share == 0.25 else 0.98) * len(items)
+
+
 def test_distance_to_the_closest_part():
     def characters(value):
         return np.array([ord(c) for c in value], np.uint32)
 
-    pairs = [("abcd", "xxabcdxx", 0), ("abcd", "xxabdxx", 1), ("abcd", "", 4), ("kitten", "a sitting b", 2)]
+    pairs = [("abcd", "xxabcdxx", 0), ("abcd", "xxabdxx", 1), ("abcd", "", 4), ("kitten", "a sitting b", 2), ("abcdefgh" * 20, "x" + "abcdefgh" * 9 + "abcdfgh" + "abcdefgh" * 10, 1)]
     found = decontamination.passage_distances([characters(a) for a, _, _ in pairs], [characters(b) for _, b, _ in pairs])
     assert found.tolist() == [d for _, _, d in pairs]

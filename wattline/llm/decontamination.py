@@ -1,12 +1,13 @@
 """Find passages of benchmark items in documents, allowing for edits.
 
-Word windows of the items and of every document position are embedded by a
-random walk that turns edit distance into Hamming distance: the walk writes the
-current word and moves on or stays as a hash of that word decides, so two
-windows that differ by an inserted or lost word fall back into step. Windows
-that agree in a few sampled places of the embedding are candidates; independent
-walks and samples are repeated until few similar windows are missed. Every
-candidate is then verified by its exact edit distance to the whole item.
+At every character a short random walk begins: it writes the run of characters it
+stands on, moves past it, and a hash of the run decides whether it skips one
+character more before it writes the next. A passage of an item agrees with the
+item in many such samples, all of which put the item's start at about the same
+character. How many must agree, and how long the runs are, follows from the
+wanted recall, measured on copies of the items with as many random edits as are
+allowed. Every candidate is then verified by its exact edit distance to the
+whole item.
 """
 
 from __future__ import annotations
@@ -20,212 +21,297 @@ from pyspark.sql import DataFrame, functions as F
 
 from wattline.llm import text
 
-#: Window sizes in words. An item is cut into windows of the largest size it holds.
-WINDOW_SIZES = (4, 8, 16)
-#: Places of the embedding that must agree, per window size; they are spread over 1.5 steps a word.
-SAMPLES = {4: 3, 8: 4, 16: 4}
-#: Samples taken from each walk.
-SAMPLES_PER_WALK = 4
+#: Characters per run, from the most telling; shorter items need shorter runs.
+RUNS = (4, 3, 2, 1)
+#: Samples that must agree at least, unless the runs can't be any shorter.
+LEAST_AGREEING = 6
+#: Edited copies by which the agreement of items of similar length is measured.
+TRIALS = 400
+#: Items of fewer words are not searched.
+LEAST_WORDS = 4
 #: Items indexed and broadcast at a time; more items take more passes over the documents.
 ITEMS_PER_PASS = 20_000
+#: Passages compared with their items at once, and those gathered before, so that similar lengths meet.
+COMPARED = 1024
+GATHERED = 8192
 
 _FILTER_BITS = 22
-
-
-class _Sampling:
-    """Embeds windows at all word positions and hashes sampled places of the embedding."""
-
-    def __init__(self, walks: int, seed: int) -> None:
-        random = np.random.default_rng(seed)
-        self.walks = []
-        for _ in range(walks):
-            samples = []
-            for number in range(SAMPLES_PER_WALK):
-                for size in WINDOW_SIZES:
-                    # The first sample can't leave the window, so that every item has one that shows its own words only.
-                    edges = np.linspace(0, size * 3 // 2 if number else size, SAMPLES[size] + 1).astype(int)
-                    samples.append((size, random.integers(edges[:-1], edges[1:]).tolist()))
-            self.walks.append((random.integers(1 << 62, dtype=np.uint64), samples))
-
-    def positions(self, bits: np.ndarray, steps: int) -> Iterator[np.ndarray]:
-        """The word each walk stands on, step by step; at the end it stays on the last word."""
-        at, last = np.arange(len(bits)), len(bits) - 1
-        for step in range(steps):
-            yield at
-            moves = bits.take(at)
-            moves >>= np.uint64(step)
-            moves &= np.uint64(1)
-            at += moves.view(np.int64)
-            np.minimum(at, last, out=at)
-
-    def keys(self, words: np.ndarray, sizes: list[int], shown: list | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """Per sample of a wanted size: its window size and one key per position.
-
-        `shown`, if given, receives for each sample the positions it shows, one row per place.
-        """
-        for number, (seed, samples) in enumerate(self.walks):
-            wanted = [(size, places, k) for k, (size, places) in enumerate(samples) if size in sizes]
-            bits = text.mix(words ^ seed)
-            keys = [np.full(len(words), number * 1000 + k, np.uint64) for _, _, k in wanted]
-            seen: list[list[np.ndarray]] = [[] for _ in wanted]
-            for step, at in enumerate(self.positions(bits, 1 + max(places[-1] for _, places, _ in wanted))):
-                using = [k for k, (_, places, _) in enumerate(wanted) if step in places]
-                if using:
-                    here = bits.take(at)
-                for k in using:
-                    keys[k] ^= here
-                    keys[k] *= np.uint64(0x5851F42D4C957F2D)
-                    if shown is not None:
-                        seen[k].append(at.copy())
-            for (size, _, _), key, own in zip(wanted, keys, seen):
-                if shown is not None:
-                    shown.append(np.stack(own))
-                yield size, key
-
-
-class ItemIndex:
-    """The sampled keys of every window of a bounded set of items, and the items' texts."""
-
-    def __init__(self, ids: list, texts: list[str], walks: int, seed: int = 7) -> None:
-        self.ids, self.texts = ids, texts
-        self.sampling = _Sampling(walks, seed)
-        self.words, self.bounds = text.words(pa.array(texts, pa.string()))
-        self.sizes: list[int] = []
-        keys, items, offsets = [], [], []
-        counts = np.diff(self.bounds)
-        for item, (start, count) in enumerate(zip(self.bounds[:-1], counts)):
-            size = max((s for s in WINDOW_SIZES if s <= count), default=0)
-            if size:
-                self.sizes = sorted({*self.sizes, size})
-                # Places past the item's end show padding and say nothing about a document.
-                own = np.concatenate([self.words[start : start + count], np.zeros(2 * size, np.uint64)])
-                shown: list[np.ndarray] = []
-                found = [key for _, key in self.sampling.keys(own, [size], shown)]
-                inside = [places[-1][: count - size + 1] < count for places in shown]
-                different = [1 + (np.diff(np.sort(own[places], axis=0), axis=0) != 0).sum(0)[: count - size + 1] for places in shown]
-                # A sample that shows few different words would meet everywhere; others cover its window, if there are any.
-                telling = [a & (b >= SAMPLES[size]) for a, b in zip(inside, different)]
-                for key, chosen in zip(found, telling if any(t.any() for t in telling) else inside):
-                    windows = np.flatnonzero(chosen)
-                    keys.append(key[windows])
-                    items.append(np.full(len(windows), item))
-                    offsets.append(windows)
-        self.keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+#: Characters embedded at once, few enough for a processor's cache.
+_PART = 1 << 15
+_SPACE = 32
+_SEPARATORS = np.array([c < 128 and not chr(c).isalnum() for c in range(129)])
+_FACTOR = np.uint64(0x5851F42D4C957F2D)
+
+
+def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' characters, one space for each run of separators, and each text's offsets in them."""
+    joined = " ".join([t or "" for t in texts] + [""])
+    found = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    separators = _SEPARATORS[np.minimum(found, 128)]
+    kept = ~separators
+    kept[1:] |= ~separators[:-1]
+    places = np.concatenate([[0], np.cumsum(kept)])
+    bounds = np.cumsum([0] + [len(t or "") + 1 for t in texts])
+    return np.where(separators, np.uint32(_SPACE), found)[kept], places[np.minimum(bounds, len(found))]
+
+
+def sample_keys(letters: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per position, a key of the two runs its walk writes, and the position after the last character they show."""
+    codes = text.mix(letters.astype(np.uint64))
+    runs = codes.copy()
+    for k in range(1, run):
+        runs *= _FACTOR
+        runs[: len(codes) - k] += codes[k:]
+    at = (runs >> np.uint64(63)).view(np.int64)
+    at += np.arange(run, run + len(codes))
+    keys = runs * _FACTOR
+    keys ^= runs.take(at, mode="clip")
+    keys *= _FACTOR
+    keys ^= keys >> np.uint64(32)
+    keys *= _FACTOR
+    at += run
+    return keys, at
+
+
+def _edited(letters: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """The text with random characters replaced, lost and inserted."""
+    places = random.choice(len(letters), edits, replace=False)
+    kinds = random.integers(3, size=edits)
+    changed = letters.copy()
+    changed[places[kinds == 0]] = 0
+    times = np.ones(len(letters), np.int64)
+    times[places[kinds == 1]] = 0
+    times[places[kinds == 2]] = 2
+    return np.repeat(changed, times)
+
+
+class _Samples:
+    """The sampled keys of some items at every character, to be met by those of documents."""
+
+    def __init__(self, run: int, items: list[int], letters: list[np.ndarray]) -> None:
+        self.run = run
+        keys, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for item in items:
+            found, ends = sample_keys(letters[item], run)
+            inside = np.flatnonzero(ends <= len(found))
+            keys.append(found[inside])
+            owners.append(np.full(len(inside), item))
+            offsets.append(inside)
+        self.keys = np.concatenate(keys)
         order = np.argsort(self.keys, kind="stable")
         self.keys = self.keys[order]
-        self.items = np.concatenate(items)[order] if items else order
-        self.offsets = np.concatenate(offsets)[order] if items else order
+        # An item and the place where it would start, in one number.
+        self.starts = (np.concatenate(owners)[order] << 32) - np.concatenate(offsets)[order]
+        #: How many equal keys follow, from each key on.
+        self.times = np.searchsorted(self.keys, self.keys, side="right") - np.arange(len(self.keys))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (word position where the item would start, item) pairs, in order."""
-        found = []
-        for _, keys in self.sampling.keys(words, self.sizes):
-            at = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
-            first = np.searchsorted(self.keys, keys[at], side="left")
-            times = np.searchsorted(self.keys, keys[at], side="right") - first
+    def agreeing(self, letters: np.ndarray) -> np.ndarray:
+        """Sorted (item << 32) + start of every sample that agrees; starts are moved up by 2 ** 31."""
+        found = [np.zeros(0, np.int64)]
+        for begin in range(0, len(letters), _PART):
+            # A walk and the run it ends on reach two runs and a character further.
+            keys = sample_keys(letters[begin : begin + _PART + 2 * self.run + 1], self.run)[0][:_PART]
+            at = np.flatnonzero(self.filter.take((keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
+            keys = keys[at]
+            first = np.searchsorted(self.keys, keys, side="left")
+            met = self.keys.take(first, mode="clip") == keys
+            at, first = at[met], first[met]
+            times = self.times[first]
             entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-            found.append(np.stack([np.repeat(at, times) - self.offsets[entry], self.items[entry]], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+            found.append(self.starts[entry] + np.repeat(at + (begin + (1 << 31)), times))
+        return np.sort(np.concatenate(found))
+
+
+class ItemIndex:
+    """A bounded set of items with what it takes to find them at the wanted recall."""
+
+    def __init__(self, ids: list, texts: list[str], max_distance: float, recall: float, seed: int = 7) -> None:
+        self.ids = ids
+        self.letters = [_trimmed(t) for t in texts]
+        self.lengths = np.array([len(own) for own in self.letters], np.int64)
+        self.edits = (self.lengths * max_distance).astype(np.int64)
+        #: How far apart agreeing samples may put the item's start; lost and inserted characters mostly cancel out.
+        self.slack = np.minimum(self.edits, 2 * np.sqrt(self.edits).astype(np.int64))
+        self.needed = np.ones(len(texts), np.int64)
+        random = np.random.default_rng(seed)
+        classes: dict[int, list[int]] = {}
+        for item, own in enumerate(self.letters):
+            if (own == _SPACE).sum() + 1 >= LEAST_WORDS:
+                classes.setdefault(int(4 * np.log2(len(own))), []).append(item)
+        chosen: dict[int, list[int]] = {}
+        for items in classes.values():
+            for run in RUNS:
+                agreeing = self._agreeing(items, run, recall, random)
+                if agreeing >= LEAST_AGREEING:
+                    break
+            chosen.setdefault(run, []).extend(items)
+            self.needed[items] = max(1, agreeing)
+        self.samples = [_Samples(run, items, self.letters) for run, items in chosen.items()]
+        # Unchanged copies are found in any case.
+        for samples in self.samples:
+            own = np.bincount((samples.starts + (1 << 31)) >> 32, minlength=len(texts))
+            self.needed = np.where(own > 0, np.minimum(self.needed, np.maximum(own, 1)), self.needed)
+
+    def _agreeing(self, items: list[int], run: int, recall: float, random: np.random.Generator) -> int:
+        """The number of samples in which the wanted share of edited copies agree with their item."""
+        counts = []
+        taken = random.permutation(items)[:TRIALS].tolist()
+        for item in taken:
+            samples = _Samples(run, [item], self.letters)
+            for _ in range(-(-TRIALS // len(taken))):
+                copy = _edited(self.letters[item], int(self.edits[item]), random)
+                found = samples.agreeing(copy) if len(copy) and len(samples.keys) else np.zeros(0, np.int64)
+                within = np.searchsorted(found, found + self.slack[item], side="right") - np.arange(len(found))
+                counts.append(within.max(initial=0))
+        return int(np.quantile(counts, 1 - recall, method="lower"))
+
+    def candidates(self, letters: np.ndarray) -> np.ndarray:
+        """(item, character where it would start) wherever enough samples agree."""
+        found = []
+        for samples in self.samples:
+            starts = samples.agreeing(letters)
+            items = starts >> 32
+            ends = np.arange(len(starts)) + self.needed[items] - 1
+            dense = ends < len(starts)
+            dense[dense] = starts[ends[dense]] - starts[dense] <= self.slack[items[dense]]
+            previous = -1
+            for at in np.flatnonzero(dense).tolist():
+                if starts[at] > previous:
+                    item = int(items[at])
+                    previous = int(starts[at] + self.slack[item])
+                    near = starts[at : starts.searchsorted(previous, side="right")] - starts[at]
+                    found.append((item, int(starts[at] & 0xFFFFFFFF) - (1 << 31) + int(np.bincount(near).argmax())))
+        return np.array(found, np.int64).reshape(-1, 2)
 
 
 def passage_distances(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
-    """Smallest edit distance between each item and any part of its passage (arrays of characters)."""
+    """Smallest edit distance between each item and any part of its passage (arrays of characters).
+
+    All pairs advance through their passages together. Differences between
+    neighbouring cells of the distance table are kept as bits, 64 characters of
+    an item to a number (Myers 1999, Hyyrö 2003).
+    """
     lengths = np.array([len(i) for i in items])
-    across = np.zeros((len(items), max(len(p) for p in passages)), np.uint32)
-    down = np.zeros((len(items), lengths.max()), np.uint32)
-    for row, passage in zip(across, passages):
-        row[: len(passage)] = passage
-    for row, item in zip(down, items):
-        row[: len(item)] = item
-    steps = np.arange(across.shape[1] + 1, dtype=np.int32)
-    costs = np.zeros((len(items), len(steps)), np.int32)
-    best = np.zeros(len(items), np.int64)
-    for done in range(1, down.shape[1] + 1):
-        following = np.empty_like(costs)
-        following[:, 0] = done
-        np.minimum(costs[:, :-1] + (across != down[:, done - 1 : done]), costs[:, 1:] + 1, out=following[:, 1:])
-        costs = np.minimum.accumulate(following - steps, axis=1) + steps
-        ending = lengths == done
-        if ending.any():
-            best[ending] = costs[ending].min(1)
+    distinct, same = {}, []
+    for item in items:
+        same.append(distinct.setdefault(id(item), (len(distinct), item))[0])
+    owners = np.repeat(np.arange(len(distinct)), [len(i) for _, i in distinct.values()])
+    letters = (owners << 32) | np.concatenate([i for _, i in distinct.values()]).astype(np.int64)
+    places = np.concatenate([np.arange(len(i)) for _, i in distinct.values()])
+    known, rows = np.unique(letters, return_inverse=True)
+    blocks = (int(lengths.max()) + 63) // 64
+    # Where each item has each of its characters; the last row is for characters it lacks.
+    having = np.zeros((blocks, len(known) + 1), np.uint64)
+    np.bitwise_or.at(having, (places // 64, rows), np.uint64(1) << (places % 64).astype(np.uint64))
+    across = np.full((max(len(p) for p in passages), len(items)), len(known))
+    for column, (owner, passage) in enumerate(zip(same, passages)):
+        wanted = (owner << 32) | passage.astype(np.int64)
+        found = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        across[: len(passage), column] = np.where(known[found] == wanted, found, len(known))
+    one, top = np.uint64(1), np.uint64(63)
+    final, bit = (lengths - 1) // 64, ((lengths - 1) % 64).astype(np.uint64)
+    ends = [final == block for block in range(blocks)]
+    more = np.full((blocks, len(items)), ~np.uint64(0))
+    less = np.zeros((blocks, len(items)), np.uint64)
+    costs, best = lengths.copy(), lengths.copy()
+    for characters_here in across:
+        rises = falls = np.zeros(len(items), np.uint64)
+        for block in range(blocks):
+            up, down, equal = more[block], less[block], having[block].take(characters_here)
+            vertical = equal | down
+            equal |= falls
+            horizontal = (((equal & up) + up) ^ up) | equal
+            rising, falling = down | ~(horizontal | up), up & horizontal
+            if ends[block].any():
+                change = ((rising >> bit) & one).view(np.int64) - ((falling >> bit) & one).view(np.int64)
+                costs += change * ends[block]
+            carried = rising >> top, falling >> top
+            rising = (rising << one) | rises
+            falling = (falling << one) | falls
+            rises, falls = carried
+            more[block] = falling | ~(vertical | rising)
+            less[block] = rising & vertical
+        np.minimum(best, costs, out=best)
     return best
 
 
-def _characters(words: list[str]) -> np.ndarray:
-    return np.frombuffer(" ".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+def _trimmed(value: str) -> np.ndarray:
+    """The text's characters without separators at its ends."""
+    found, _ = characters([value])
+    inside = np.flatnonzero(found != _SPACE)
+    return found[inside[0] : inside[-1] + 1] if len(inside) else found[:0]
 
 
-def _split(value: str) -> list[str]:
-    """The words that :func:`wattline.llm.text.words` hashes, in the same order."""
-    return "".join(c if c > "\x7f" or c.isalnum() else " " for c in value).split(" ")
-
-
-def _places(items: ItemIndex, letters: list[np.ndarray], column: pa.Array, max_distance: float) -> list[tuple]:
-    """Verified places as (row, item, first word, distance); places of an item in a row don't overlap."""
-    words, bounds = text.words(column)
-    if not len(words) or not items.sizes:
+def _passages(items: ItemIndex, ids: pa.Array, texts: pa.Array) -> list[tuple]:
+    """Candidates as (row, id, item, start, first word, characters around the place); rows are numbered in this slice."""
+    letters, bounds = characters(texts.to_pylist())
+    openings = np.flatnonzero((letters != _SPACE) & (np.concatenate([[_SPACE], letters[:-1]]) == _SPACE))
+    if not len(openings):
         return []
-    pairs = items.candidates(words)
-    counts = np.diff(items.bounds)[pairs[:, 1]]
-    # The row is that of the middle word, so that a lost first word doesn't change it.
-    middle = np.clip(pairs[:, 0] + counts // 2, 0, len(words) - 1)
-    owners = np.searchsorted(bounds, middle, side="right") - 1
-    order = np.lexsort((pairs[:, 0], pairs[:, 1], owners))
-    sure, unsure, previous = [], [], None
-    for row, (start, item), count in zip(owners[order].tolist(), pairs[order].tolist(), counts[order].tolist()):
-        own = items.words[items.bounds[item] : items.bounds[item + 1]]
-        begin, end = int(bounds[row]), int(bounds[row + 1])
-        if start >= begin and start + count <= end and np.array_equal(words[start : start + count], own):
-            sure.append((0, row, item, start - begin, count))
-        elif previous is None or previous[:2] != (row, item) or start - previous[2] > max_distance * count / 2:
-            previous = (row, item, start)
-            unsure.append((row, item, start - begin, count))
-    taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    item, start = items.candidates(letters).T
+    # The row is that of the middle, so that a lost beginning doesn't change it.
+    row = np.searchsorted(bounds, np.clip(start + items.lengths[item] // 2, 0, len(letters) - 1), side="right") - 1
+    slack = items.edits[item] + items.slack[item]
+    begin = np.maximum(bounds[row], start - slack)
+    end = np.minimum(bounds[row + 1], start + items.lengths[item] + slack)
+    # The word that begins closest to the start.
+    middles = (openings[1:] + openings[:-1]) // 2
+    first, last = np.searchsorted(openings, bounds[row]), np.searchsorted(openings, bounds[row + 1]) - 1
+    word = np.maximum(np.minimum(np.searchsorted(middles, start), last) - first, 0)
+    owners = ids.take(pa.array(row)).to_pylist()
+    return [
+        (*place, letters[b:e].copy())
+        for *place, b, e in zip(row.tolist(), owners, item.tolist(), start.tolist(), word.tolist(), begin.tolist(), end.tolist())
+    ]
+
+
+def _verified(items: ItemIndex, found: list[tuple], max_distance: float) -> list[tuple]:
+    """Places as (id, item, first word, distance); those of an item in a row don't overlap."""
+    # Passages of similar length are compared at once.
+    found = sorted(found, key=lambda f: items.lengths[f[-4]])
+    close = []
+    for first in range(0, len(found), COMPARED):
+        group = found[first : first + COMPARED]
+        distances = passage_distances([items.letters[f[-4]] for f in group], [f[-1] for f in group]).tolist()
+        close += [(d, *f[:-1]) for d, f in zip(distances, group) if d <= max_distance * items.lengths[f[-4]]]
+    taken: dict[tuple, list[int]] = {}
     places = []
-
-    def take(found: list[tuple]) -> None:
-        for distance, row, item, start, count in sorted(found):
-            others = taken.setdefault((row, item), [])
-            if all(abs(start - other) >= (count + 1) // 2 for other, _ in others):
-                others.append((start, distance))
-                places.append((row, item, max(0, start), distance))
-
-    take(sure)
-    unsure = [u for u in unsure if all(abs(u[2] - other) >= (u[3] + 1) // 2 for other, _ in taken.get(u[:2], ()))]
-    split_row, parts = -1, []
-    for first in range(0, len(unsure), 128):
-        passages = []
-        for row, _, start, count in unsure[first : first + 128]:
-            if split_row != row:
-                split_row, parts = row, [w for w in _split(column[row].as_py()) if w]
-            slack = 2 + int(max_distance * count)
-            passages.append(_characters(parts[max(0, start - slack) : max(0, start + count + slack)]))
-        group = unsure[first : first + 128]
-        distances = passage_distances([letters[u[1]] for u in group], passages).tolist()
-        take([(d, *u) for d, u in zip(distances, group) if d <= max_distance * len(letters[u[1]])])
+    for distance, row, owner, item, start, word in sorted(close, key=lambda c: (c[0], c[1], c[3], c[4])):
+        others = taken.setdefault((row, item), [])
+        if all(abs(start - other) >= (items.lengths[item] + 1) // 2 for other in others):
+            others.append(start)
+            places.append((owner, item, word, distance))
     return places
 
 
 def _finder(index: Broadcast, max_distance: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
-        letters = [_characters([w for w in _split(t) if w]) for t in items.texts]
-        for batch in text.slices(batches, "text"):
-            places = _places(items, letters, batch.column("text"), max_distance)
-            row, item, start, distance = zip(*places) if places else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
+        waiting: list[tuple] = []
+
+        def places() -> pa.RecordBatch:
+            found = _verified(items, waiting, max_distance)
+            owner, item, word, distance = zip(*found) if found else ((),) * 4
+            return pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id").take(pa.array(row, pa.int64())),
+                    pa.array(owner, pa.int64()),
                     pa.array([items.ids[i] for i in item], pa.int64()),
-                    pa.array(start, pa.int64()),
+                    pa.array(word, pa.int64()),
                     pa.array(distance, pa.int64()),
-                    pa.array([1 - d / len(letters[i]) for i, d in zip(item, distance)], pa.float64()),
+                    pa.array([1 - d / len(items.letters[i]) for i, d in zip(item, distance)], pa.float64()),
                 ],
                 ["id", "item_id", "start_word", "distance", "similarity"],
             )
 
+        for number, batch in enumerate(text.slices(batches, "text")):
+            waiting += [((number, row), *rest) for row, *rest in _passages(items, batch.column("id"), batch.column("text"))]
+            if len(waiting) >= GATHERED:
+                yield places()
+                waiting.clear()
+        yield places()
+
     return find
 
 
@@ -237,7 +323,7 @@ def find_passages(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     max_distance: float = 0.25,
-    walks: int = 2,
+    recall: float = 0.95,
 ) -> DataFrame:
     """One row per document and place where a whole benchmark item occurs, edits allowed.
 
@@ -246,7 +332,8 @@ def find_passages(
     between the item and the closest part of the passage, words joined by one
     space, case and punctuation ignored) and similarity (1 - distance / item
     length). A place counts when the distance is at most max_distance of the
-    item's length.
+    item's length. Of passages with that many random edits, about the share
+    `recall` is found; of those with fewer, more; unchanged copies always.
 
     Null and empty texts match nothing, nor do items that are null or have
     fewer than four words. Equal items are reported each. Items are taken in
@@ -262,7 +349,7 @@ def find_passages(
     for number in range(passes):
         part = wanted.where(F.expr(f"pmod(xxhash64(item, text), {passes})") == number).orderBy("item", "text").collect()
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([r["item"] for r in part], [r["text"] for r in part], walks)
+            ItemIndex([r["item"] for r in part], [r["text"] for r in part], max_distance, recall)
         )
         hits = source.mapInArrow(
             _finder(index, max_distance), "id long, item_id long, start_word long, distance long, similarity double"
