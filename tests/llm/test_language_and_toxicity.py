@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,18 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark, toxic_rows):
     assert [r["predicted"] for r in toxicity.score_toxicity(odd, model).orderBy("doc_id").collect()] == [0, 0, 0, 1, 0]
 
 
+def test_toxicity_late_in_a_text_without_spaces():
+    # Made up for the test: words joined by no-break spaces, an invented insult far behind the first.
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choice("abcdefghilmnop") for _ in range(6)) for _ in range(200)]
+    texts = ["\u00a0".join(rng.choices(vocabulary, k=20) + (["grobnak"] * 6 if k % 2 else rng.choices(vocabulary, k=6))) for k in range(400)]
+    model = toxicity.train(texts[:300], [k % 2 for k in range(300)])
+    _, predicted = model.predict(pa.array(texts[300:]))
+    assert sum(p == k % 2 for k, p in enumerate(predicted.tolist())) >= 95
+    word = "言葉" * 50
+    assert b"".join(toxicity.split_words(word.encode())).decode() == "".join(p.decode() for p in toxicity.split_words(word.encode())) == word
+
+
 def test_a_single_label_gives_its_score_to_all(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0)], "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity_model(docs.drop("toxic"), docs)

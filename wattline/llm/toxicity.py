@@ -8,6 +8,7 @@ trained jointly. A text is as toxic as its worst passages.
 
 from __future__ import annotations
 
+import re
 from array import array
 from dataclasses import dataclass
 from zlib import crc32
@@ -29,19 +30,26 @@ FIRST_PASSAGES = 150_000
 #: Words whose value a task remembers.
 REMEMBERED = 300_000
 
+#: Bytes of a word; longer ones, such as sentences of scripts without spaces, are cut between characters.
+LONGEST_WORD = 60
+
+_PIECE = re.compile(rb".{1,%d}[\x80-\xbf]{0,3}" % (LONGEST_WORD - 3), re.DOTALL)
 _SEPARATORS = bytes(
     32 if byte < 128 and not chr(byte).isalnum() else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)
 )
 
 
 def split_words(value: bytes | None) -> list[bytes]:
-    """UTF-8 words of ASCII letters, digits and non-ASCII characters, ASCII capitals made small."""
-    return value.translate(_SEPARATORS).split() if value else []
+    """UTF-8 words of ASCII letters, digits and non-ASCII characters, ASCII capitals made small; long ones in pieces."""
+    found = value.translate(_SEPARATORS).split() if value else []
+    if found and max(map(len, found)) > LONGEST_WORD:
+        return [piece for word in found for piece in (_PIECE.findall(word) if len(word) > LONGEST_WORD else (word,))]
+    return found
 
 
 def subwords(word: bytes) -> list[int]:
     """Buckets of the word's character n-grams, its edges marked, and of the word itself."""
-    marked = b"<" + word[:60] + b">"
+    marked = b"<" + word + b">"
     grams = {marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)} | {marked}
     return [crc32(g) % BUCKETS for g in grams]
 
