@@ -156,3 +156,10 @@ def test_urls_follow_rules_then_words(spark):
     assert {u: rows[u]["verdict"] for u in cases} == cases
     assert (rows["HTTP://A.ADS.org/x/z?q"]["host"], rows["https://casinohouse.net/a#/b"]["path"]) == ("a.ads.org", "/a")
     assert (rows[None]["host"], rows[None]["rule"]) == ("", None)
+
+
+def test_rare_words_of_blocked_urls_are_learnt(spark):
+    usual = spark.range(40_000).selectExpr("'http://river.org/a/b/c/d/e/f' AS url")
+    rare = spark.createDataFrame([("http://casino.net/zork",)], "url string")
+    model = url_filters.fit_url_model(usual.union(rare), {"river": 3})
+    assert model.odds["path:zork"] > 0 > model.odds["path:a"]

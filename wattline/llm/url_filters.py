@@ -19,7 +19,7 @@ from wattline.llm import text
 
 #: Words that mark a host as unwanted; they label the urls the classifier learns from.
 UNWANTED = ("ads", "adult", "betting", "casino", "gambling", "lottery", "malware", "phishing", "poker", "porn", "spam", "viagra", "warez", "xxx")
-#: A word enters a model if it makes up at least this share of all words seen, so a model has at most 200,000.
+#: A word enters a model if it makes up at least this share of the words seen, or of those of one class, so a model has at most 200,000 a class.
 LEAST_SHARE = 5e-6
 
 _URL = re.compile(r"\A.*?://([^/?#]*)([^?#]*)", re.DOTALL)
@@ -89,17 +89,11 @@ class UrlModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, found))))
 
 
-def _frequent(words: DataFrame, by: list[str]) -> DataFrame:
-    """Counts per word (and class) of the words with at least LEAST_SHARE of all words."""
-    counts = words.groupBy("word", *by).agg(F.count("*").alias("n"))
-    total = words.count()
-    return counts.where(F.col("n") >= total * LEAST_SHARE)
-
-
 def count_words(texts: DataFrame, text_col: str) -> dict[str, int]:
     """Unigram counts of a text column's words of letters, for the segmenter."""
     words = texts.select(F.explode(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    return {r["word"]: r["n"] for r in _frequent(words, []).collect()}
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    return {r["word"]: r["n"] for r in counts.where(F.col("n") >= words.count() * LEAST_SHARE).collect()}
 
 
 def fit_url_model(urls: DataFrame, words: dict[str, int], url_col: str = "url", unwanted: tuple[str, ...] = UNWANTED) -> UrlModel:
@@ -123,9 +117,14 @@ def fit_url_model(urls: DataFrame, words: dict[str, int], url_col: str = "url",
 
     labelled = urls.select(F.col(url_col).cast("string")).mapInArrow(tokens, "blocked boolean, words array<string>")
     classes = {r["blocked"]: r["n"] for r in labelled.groupBy("blocked").agg(F.count("*").alias("n")).collect()}
+    seen = labelled.select("blocked", F.explode("words").alias("word"))
+    both = [F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")]
+    total = seen.agg(*both).first()
+    # A word that is frequent in one class is counted in both, or it would seem to be absent from the other.
+    frequent = [(F.col(kind) > 0) & (F.col(kind) >= total[kind] * LEAST_SHARE) for kind in ("blocked", "allowed")]
     counts: dict[bool, dict[str, int]] = {False: {}, True: {}}
-    for row in _frequent(labelled.select("blocked", F.explode("words").alias("word")), ["blocked"]).collect():
-        counts[row["blocked"]][row["word"]] = row["n"]
+    for row in seen.groupBy("word").agg(*both).where(frequent[0] | frequent[1]).collect():
+        counts[True][row["word"]], counts[False][row["word"]] = row["blocked"], row["allowed"]
     vocabulary = sorted({*counts[False], *counts[True]})
     sizes = {kind: sum(own.values()) + len(vocabulary) for kind, own in counts.items()}
     odds = {
