@@ -1,8 +1,11 @@
 """Shapes of physical plans the jobs rely on at scale, and partitioning-independent results."""
 
 import datetime as dt
+import inspect
 import re
 
+import pytest
+
 from tests.conftest import sf_dir
 from wattline import catalog
 from wattline.operators import documents, fetch, views
@@ -10,7 +13,9 @@ from wattline.session import new_run_dir
 from wattline.sources.fact_tables import create_fact_tables, fact_tables
 from wattline.sources.tables import Tables
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = (
+    "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow", "PythonUDF"
+)
 
 
 def _text(df):
@@ -65,17 +70,21 @@ def test_documents_are_parsed_once(spark):
     assert plan.count("from_xml(") + plan.count("xmltostructs(") == 1
 
 
-def test_only_the_fetch_runs_python(spark):
-    names = [n for n in dir(catalog) if not n.startswith("_") and callable(getattr(catalog, n))]
-    skip = {"Tables", "DataFrame", "SparkSession", "F", "configure", "new_run_dir", "warehouse_run"}
-    for name in names:
-        if name in skip or name in ("daily_run", "backfill_range", "load_stage_job", "create_fact_tables",
-                                     "incremental_view_refresh", "parse_stage_job", "enrich_stage_job",
-                                     "load_generation", "load_prices"):
-            continue
-        df = getattr(catalog, name)(spark, sf_dir("sf0.001"))
-        plan = _text(df)
-        assert not any(node in plan for node in PYTHON_NODES), name
+WRITING_JOBS = {
+    "apply_corrections", "backfill_range", "create_fact_tables", "daily_run", "enrich_stage_job", "hourly_market_table",
+    "incremental_view_refresh", "load_generation", "load_prices", "load_stage_job", "parse_stage_job", "price_forecast", "rebuild_fact_tables",
+}
+
+
+def _read_only_jobs():
+    own = [name for name, job in vars(catalog).items() if inspect.isfunction(job) and job.__module__ == catalog.__name__]
+    return sorted(name for name in own if not name.startswith("_") and name not in WRITING_JOBS)
+
+
+@pytest.mark.parametrize("name", _read_only_jobs())
+def test_only_the_fetch_runs_python(spark, name):
+    plan = _text(getattr(catalog, name)(spark, sf_dir("sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def _rows(df):
