@@ -17,6 +17,7 @@ from wattline.llm import (
     licences,
     near_duplicates,
     quality,
+    token_files,
     toxicity,
     url_filters,
     web_archives,
@@ -129,3 +130,13 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = byte_pair_vocabulary()
     pieces = [token for number, token in enumerate(vocabulary.tokens) if number not in vocabulary.specials.values()]
     return word_pieces.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def token_file_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to binary files and read every document back by its id."""
+    docs, folder = _table(spark, data_dir, "documents"), new_run_dir(spark, "token-files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_files.write_token_files(docs, f"{folder}/shards", file.read(), end_id=2)
+    token_files.write_index(spark, f"{folder}/shards", f"{folder}/index")
+    found = token_files.read_documents(spark, f"{folder}/shards", f"{folder}/index", docs.select("doc_id"))
+    return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
