@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import md5
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_cheapest_edits_equal_a_full_search():
 
 def _plain_report(rows):
     """Faults and edits of one conversation's messages (turn, role, text), in plain Python."""
-    rows = sorted(rows, key=lambda r: [(v is not None, v if v is not None else 0) for v in r[:2]] + [r[2] or ""])
+    rows = sorted(rows, key=lambda r: [(v is not None, v if v is not None else 0) for v in r[:2]] + [md5((r[2] or "").encode()).hexdigest()])
     seen, faults = set(), ""
     for _, role, text in rows:
         last = (text or "").strip(" \t\n\v\f\r")[-1:]

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,7 +37,7 @@ def test_documents_come_back_by_key(spark, tokenizer, monkeypatch, shard_bytes,
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumns({"key": F.lit("own"), "shard": F.lit(0)})
     shards, index = _written(spark, docs, tokenizer, end_id)
     codec, start, expected, listed = Tokenizer.from_str(tokenizer), 0, {}, []
-    for key, text in sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
+    for key, text in docs.orderBy("doc_id", F.xxhash64("text")).select("doc_id", "text").collect():
         ids = [*codec.encode(text or "", add_special_tokens=False).ids, end_id]
         listed.append((key, len(ids), start))
         if key is not None:
@@ -57,6 +58,16 @@ def test_no_documents(spark, tokenizer):
     assert token_files.read_documents(spark, shards, index, spark.createDataFrame([(1,)], "key long")).count() == 0
 
 
+def test_words_encode_as_whole_texts(spark, tokenizer):
+    codec, encoder = Tokenizer.from_str(tokenizer), token_files.Encoder(tokenizer)
+    texts = ["", " ", "  ", " a", "a ", "a  b", "a   b ", "\n x", "x \n", "x\n  y", "it's  'll 's", "<|endoftext|> a<|endoftext|>b <|endoftext|>", "a\u00a0 b", "a\u3000 \u3000b", "\x85 x", "é\u0301 ü", "a\tb c\t d", "a\x1f b", "tail\x0b "]
+    texts += [r["text"] for r in spark.read.parquet(f"{sf_dir('sf0.001')}/documents.parquet").collect()] + [None]
+    assert encoder.by_word
+    for part in (texts, texts[::-1], texts[:1]):
+        found = encoder.encode(pa.array(part, pa.string()))
+        assert [i.tolist() for i in found] == [codec.encode(t or "", add_special_tokens=False).ids for t in part]
+
+
 def test_every_key_has_its_slot():
     keys = np.unique(np.random.default_rng(5).integers(-(2**62), 2**62, 5000))
     levels = token_files.perfect_hash(keys)

@@ -235,8 +235,8 @@ def repair_conversations(
 ) -> tuple[DataFrame, DataFrame]:
     """Find the faults of every conversation and the cheapest edits that repair it.
 
-    Messages are taken by turn, those of one turn by role and text; nulls come
-    first. A null text is empty; a null or unknown role can't be kept. A message
+    Messages are taken by turn, those of one turn by role and then by the digest
+    of their text; nulls come first. A null text is empty; a null or unknown role can't be kept. A message
     is blank without a sign that isn't white space, a duplicate if an earlier
     one has its role and text, truncated if it doesn't end in `.`, `!` or `?`.
     Blank messages and duplicates must be deleted.
@@ -250,7 +250,7 @@ def repair_conversations(
     source = messages.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    ordered = numbered(source, "conversation", "turn", "role", "text")
+    ordered = numbered(source.withColumn("digest", F.md5("text")), "conversation", "turn", "role", "digest")
     initial = F.substring(F.coalesce("role", F.lit("")), 1, 1)
     light = ordered.select(
         "conversation",
@@ -258,11 +258,12 @@ def repair_conversations(
         "number",
         F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("initial"),
         _fault(F.col("text"), F.lit(False)).alias("fault"),
-        F.md5(F.concat_ws(":", F.col("role").isNull().cast("string"), F.octet_length("role"), "role", "text").cast("binary")).alias("digest"),
+        "role",
+        "digest",
     )
     # Only messages that occur more than once take part in the search for duplicates.
-    repeats = light.groupBy("conversation", "digest").agg(F.min("number").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    same = F.col("m.conversation").eqNullSafe(F.col("r.conversation")) & (F.col("m.digest") == F.col("r.digest"))
+    repeats = light.groupBy("conversation", "role", "digest").agg(F.min("number").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    same = [F.col(f"m.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("conversation", "role", "digest")]
     again = F.coalesce(F.col("number") > F.col("earliest"), F.lit(False)) & (F.col("fault") != BLANK)
     judged = light.alias("m").join(repeats.alias("r"), same, "left").select("m.conversation", "turn", "number", "initial", F.when(again, DUPLICATE).otherwise(F.col("fault")).alias("fault"))
     signs = F.array_sort(F.collect_list(F.struct("number", "initial", "fault")))

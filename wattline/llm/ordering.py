@@ -15,6 +15,7 @@ def numbered(rows: DataFrame, *order: str, name: str = "number") -> DataFrame:
 
     Nulls come first. Rows are spread by ranges of all order columns and of a
     row id, so neither a frequent value nor repeated rows end up in one task.
+    Order columns must be short, as Spark samples them on the driver.
     """
     ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, "_tie")
     placed = stored(ranged.sortWithinPartitions(*order, "_tie").drop("_tie").withColumn("_row", F.monotonically_increasing_id()), "numbered")

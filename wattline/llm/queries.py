@@ -138,5 +138,6 @@ def token_file_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         token_files.write_token_files(docs, f"{folder}/shards", file.read(), end_id=2)
     token_files.write_index(spark, f"{folder}/shards", f"{folder}/index")
-    found = token_files.read_documents(spark, f"{folder}/shards", f"{folder}/index", docs.select("doc_id"))
-    return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    places = token_files.find_documents(spark.read.parquet(f"{folder}/index"), docs.select("doc_id"))
+    read = token_files.scan_documents(spark, f"{folder}/shards").select("shard", "offset", F.crc32("ids").alias("ids_crc32"))
+    return places.join(read, ["shard", "offset"]).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
