@@ -44,7 +44,11 @@ LENGTH_DIGITS, TAIL = 12, 4
 PLACE = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8"), ("start", "<i8")])
 PLACES = "key long, shard int, offset long, n_tokens long, start long"
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+#: Ids read from a shard at once, or one document.
+IDS_AT_ONCE = 1 << 19
+#: How vocabularies spell a space.
+SPACE = "\u0120"
 #: White space around a space, which byte-level vocabularies may join to one token.
 LONGER_SPACE = r"[\s\x0b\pZ\x{1c}-\x{1f}\x{85}] (?:[\s\x0b\pZ\x{1c}-\x{1f}\x{85}]|\z)"
 
@@ -68,7 +72,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = id_type(self.tokenizer)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens_word = np.array([bool(token) and token[0] == SPACE for token in tokens])
         parts = json.loads(content)
         split = parts.get("pre_tokenizer") or {}
         plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"]) for t in parts["added_tokens"])
@@ -89,25 +95,36 @@ class Encoder:
             found[place] = ids
         return found
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of these words, each with a space before it."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        # White space at a word's edge would join the space of the next one.
+        edged = [word for word in new if not word or word[0].isspace() or word[-1].isspace()]
+        self.known.update(zip(edged, (ids.tobytes() for ids in self._whole([" " + word for word in edged]))))
+        plain = [word for word in new if word not in self.known]
+        # All others are encoded as one text and told apart by the tokens that start with a space.
+        ids = self._whole(["".join([" " + word for word in plain])])[0]
+        data, cuts = ids.tobytes(), (np.flatnonzero(self.opens_word[ids]) * self.type.itemsize).tolist()
+        self.known.update(zip(plain, (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)]))))
+
     def _words(self, texts: pa.Array) -> list[np.ndarray]:
         # Every word but the first of a text has its space before it.
         lists = pc.split_pattern(pc.binary_join_element_wise("", texts, " "), " ")
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
-        codes, names = words.indices.to_numpy(), words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [name for name in names if name not in self.known]
-        self.known.update(zip(new, self._whole([" " + name for name in new])))
-        ids = [self.known[name] for name in names]
+        codes, names = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(names)
+        ids = [*map(self.known.__getitem__, names)]
         # The joined text starts with a space, which splits off an empty word.
         first = self._whole(pc.list_element(pc.split_pattern(texts, " ", max_splits=1), 0).to_pylist())
-        sizes = np.array([len(i) for i in ids])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
         starts = np.cumsum(sizes) - sizes
         codes = np.delete(codes, np.concatenate([bounds[:-1], bounds[:-1] + 1]))
         counts = sizes[codes]
         ends = np.cumsum(counts)
-        all_ids = np.concatenate(ids)[np.repeat(starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
+        all_ids = np.frombuffer(b"".join(ids), self.type)[np.repeat(starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
         ends = np.concatenate([[0], ends])[bounds - 2 * np.arange(len(bounds))]
         return [np.concatenate([own, all_ids[a:b]]) for own, a, b in zip(first, ends[:-1], ends[1:])]
 
@@ -179,13 +196,18 @@ def _ids(content: pa.Buffer, kind: np.dtype, offsets: np.ndarray, counts: np.nda
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker that encoded texts before has no more use for their words.
+    _encoder.cache_clear()
     for batch in batches:
         for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
             footer = _footer(content.as_buffer())
             counts = footer.column("n_tokens").to_numpy()
-            offsets = np.cumsum(counts) - counts
-            ids = _ids(content.as_buffer(), np.dtype(footer.schema.metadata[b"type"].decode()), offsets, counts)
-            yield pa.record_batch([pa.array([shard] * len(ids), pa.int32()), pa.array(offsets), ids], ["shard", "offset", "ids"])
+            ends = np.cumsum(counts)
+            kind = np.dtype(footer.schema.metadata[b"type"].decode())
+            for part in np.split(np.arange(len(counts)), np.flatnonzero(np.diff(ends // IDS_AT_ONCE)) + 1):
+                offsets = ends[part] - counts[part]
+                ids = _ids(content.as_buffer(), kind, offsets, counts[part])
+                yield pa.record_batch([pa.array([shard] * len(ids), pa.int32()), pa.array(offsets), ids], ["shard", "offset", "ids"])
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
