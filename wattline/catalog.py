@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.operators import documents, enrich, fetch, load, market, quality, refetch, schedule, views
-from wattline.plans import corrections, daily, loading, rebuild, refresh, stages
+from wattline.operators import documents, enrich, fetch, load, market, quality, refetch, schedule, series, views
+from wattline.plans import corrections, daily, later_periods, loading, rebuild, refresh, stages
 from wattline.plans.market import write_hourly_market
 from wattline.plans.warehouse import start_run as warehouse_run
 from wattline.session import configure, new_run_dir
@@ -130,6 +130,29 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_forecast(hourly_market_table(spark, data_dir))
 
 
+def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored generation series with gaps of up to two hours interpolated and marked."""
+    return series.filled_series(_tables(spark, data_dir).energy_generation)
+
+
+def price_known_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each generation reading with its area's newest price known before the reading was loaded."""
+    t = _tables(spark, data_dir)
+    return series.price_known_at_load(t.energy_generation, t.energy_prices)
+
+
+def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken spells of negative prices per area: length, lowest price and solar energy."""
+    t = _tables(spark, data_dir)
+    return series.negative_price_spells(t.energy_generation, t.energy_prices)
+
+
+def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored measures far from the median of their series within three hours."""
+    t = _tables(spark, data_dir)
+    return series.outlier_readings(t.energy_generation, t.energy_prices)
+
+
 # Enrichment of landed points.
 
 
@@ -429,3 +452,11 @@ def rebuild_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.rebuild_fact_tables(
         spark, t.fetch_responses, t.grid_areas, t.production_types, stored, new_run_dir(spark, "rebuild")
     )
+
+
+def recover_later_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the points of second and later Periods of all stored documents; returns those appended."""
+    t = _tables(spark, data_dir)
+    run_dir, warehouse = warehouse_run(spark, t, "later-periods")
+    stored = fetch.raw_document_store(t.fetch_responses)
+    return later_periods.recover_later_periods(spark, stored, t.grid_areas, t.production_types, warehouse, run_dir)
