@@ -3,11 +3,20 @@ storage Spark can write to (HDFS, object stores, local disk) works the same."""
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: A writer renews its claim this often, and is taken for dead if it hasn't for so long.
+RENEWAL_SECONDS = 10
+LIFELESS_SECONDS = 60
+#: Claims renewed last before this time need no waiting.
+FORGOTTEN_SECONDS = 3600
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,18 +41,56 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().toString()) for status in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def _claims(fs, folder) -> dict[str, int]:
+    """Claims in a folder by name, with the time of their last renewal."""
+    return {str(c.getPath().getName()): c.getModificationTime() for c in fs.listStatus(folder)} if fs.exists(folder) else {}
+
+
+def _rival(fs, folder, own: str) -> str | None:
+    """A claim that another job still renews; None once all others have ended or shown no sign of life."""
+    first = _claims(fs, folder)
+    now = first.pop(own)
+    waiting = {name for name, renewed in first.items() if now - renewed < FORGOTTEN_SECONDS * 1000}
+    end = time.monotonic() + LIFELESS_SECONDS
+    while waiting and time.monotonic() < end:
+        time.sleep(RENEWAL_SECONDS / 10)
+        found = _claims(fs, folder)
+        waiting &= found.keys()
+        for name in waiting:
+            if found[name] != first[name]:
+                return name
+    return None
+
+
 @contextmanager
 def exclusive_writer(spark: SparkSession, root: str) -> Iterator[None]:
     """Refuse a second writer of the tables under ``root`` while the block runs.
 
-    The file ``{root}/_writer`` marks the folder as taken. It is removed at the
-    end, also after an error; after a killed application, remove it by hand.
+    A writer keeps a file in ``{root}/_writers`` and writes it again every few
+    seconds. A job that finds another's file waits to see it renewed and then
+    raises an error. A file that nobody renews belongs to a killed application
+    and is ignored, so the next job just runs. Two jobs that start at the same
+    moment may both be refused.
     """
-    path = f"{root.rstrip('/')}/_writer"
-    fs, p = _fs_path(spark, path)
-    if not fs.createNewFile(p):
-        raise RuntimeError(f"another job writes to {root}; if none is running, remove {path}")
+    own = uuid.uuid4().hex
+    folder = f"{root.rstrip('/')}/_writers"
+    fs, claim = _fs_path(spark, f"{folder}/{own}")
+    renew = lambda: fs.create(claim, True).close()
+    renew()
+    ended = threading.Event()
+
+    def keep() -> None:
+        while not ended.wait(RENEWAL_SECONDS):
+            renew()
+
+    keeper = threading.Thread(target=keep, daemon=True)
+    keeper.start()
     try:
+        rival = _rival(fs, claim.getParent(), own)
+        if rival:
+            raise RuntimeError(f"another job writes to {root}; it renews {folder}/{rival}")
         yield
     finally:
-        fs.delete(p, False)
+        ended.set()
+        keeper.join()
+        fs.delete(claim, False)

@@ -7,6 +7,8 @@ its earlier file. Rows are written in file order (the ``order`` columns, which
 are also written as columns), so a later stage can tell which duplicate came
 first. A day far larger than the others is split by adaptive execution over
 several tasks, and then over several files, instead of landing in one task.
+Texts may hold line breaks, so each file is read by one task. An empty text
+comes back as NULL.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from wattline.sources import files
 
 PARTITIONS = ["type", "run_date"]
+#: Quotes are doubled, so a backslash stands for itself.
+FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str]) -> None:
@@ -27,9 +31,7 @@ def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str]) ->
         .sortWithinPartitions(*PARTITIONS, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**FORMAT)
         .partitionBy(*PARTITIONS)
         .csv(f"{root.rstrip('/')}/{stage}")
     )
@@ -50,7 +52,7 @@ def read_day_files(
     if not files.exists(spark, path):
         # Nothing was ever written for this stage: no rows, and no error.
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(full).option("header", True).csv(path)
+    df = spark.read.schema(full).options(**FORMAT).option("multiLine", True).csv(path)
     if first is not None:
         df = df.where(F.col("run_date") >= F.lit(first))
     if last is not None:
