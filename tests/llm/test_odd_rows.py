@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,36 @@ def folder(spark):
     return path
 
 
+def test_short_items_are_found_as_they_are(spark):
+    texts = ["We saw: Blue, moon! again", "blue moons", "Bluemoon", "问题是水的化学式是什么吗", "blue", "moon", "水的公式", None]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a blue moon")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue moon"), (2, "水的化学式是什么"), (3, "水的"), (4, ""), (5, "Blue-Moon")], "item_id long, text string")
+    found = decontamination.find_passages(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["start_word"], r["distance"]) for r in found} == {
+        (0, 1, 2, 0), (0, 5, 2, 0), (3, 2, 0, 0), (3, 3, 0, 0), (6, 3, 0, 0), (None, 1, 1, 0), (None, 5, 1, 0),
+    }
+    kept = decontamination.without_passages(docs, items).collect()
+    assert {r["text"] for r in kept} == {"blue moons", "Bluemoon", "blue", "moon", None}
+
+
+def test_texts_without_letters_have_no_language():
+    model = language.train([PLAIN, "zut alors"] * 3, ["en", "fr"] * 3, epochs=1)
+    names, scores = model.predict(pa.array(["，。！？", "١٢٣", "😀😀", "— –", None, "", "été"]))
+    assert names[:-1] == ["und"] * 6 and names[-1] != "und" and not scores[:-1].any()
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_label_gives_every_text_a_score(label):
+    scores, predicted = toxicity.train([PLAIN], [label]).predict(pa.array([None, "", "?!", PLAIN]))
+    assert ((scores >= 0) & (scores <= 1)).all() and set(predicted) == {label}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_known_language, corpus_pipeline.drop_toxic])
+def test_stages_keep_the_documents_own_columns(spark, folder, stage):
+    docs = spark.createDataFrame([(1, PLAIN, 0.25, "own", 7)], "doc_id long, text string, score double, lang_pred string, predicted long")
+    assert stage(spark, docs, folder).collect() == docs.collect()
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_pipeline_stages_take_odd_rows(spark, docs, folder, name, stage):
     kept = stage(spark, docs, folder)

@@ -7,13 +7,14 @@ item in many such samples, all of which put the item's start at about the same
 character. How many must agree, and how long the runs are, follows from the
 wanted recall, measured on copies of the items with as many random edits as are
 allowed. Every candidate is then verified by its exact edit distance to the
-whole item.
+whole item. Items of a few words leave no room for edits and are looked up as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -27,8 +28,10 @@ RUNS = (4, 3, 2, 1)
 LEAST_AGREEING = 6
 #: Edited copies by which the agreement of items of similar length is measured.
 TRIALS = 400
-#: Items of fewer words are not searched.
+#: Items of fewer words are found only as they are.
 LEAST_WORDS = 4
+#: Scripts written without spaces between words; two characters of them count as a word.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 #: Items indexed and broadcast at a time; more items take more passes over the documents.
 ITEMS_PER_PASS = 20_000
 #: Passages compared with their items at once, and those gathered before, so that similar lengths meet.
@@ -73,6 +76,19 @@ def sample_keys(letters: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, at
 
 
+def _unspaced(letters: np.ndarray) -> np.ndarray:
+    """Which characters belong to scripts without spaces."""
+    return np.any([(letters >= first) & (letters <= last) for first, last in UNSPACED], axis=0)
+
+
+def _word_count(letters: np.ndarray) -> int:
+    return int((letters == _SPACE).sum() + 1 + _unspaced(letters).sum() // 2) if len(letters) else 0
+
+
+def _as_text(letters: np.ndarray) -> str:
+    return letters.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def _edited(letters: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """The text with random characters replaced, lost and inserted."""
     places = random.choice(len(letters), edits, replace=False)
@@ -135,10 +151,14 @@ class ItemIndex:
         #: How far apart agreeing samples may put the item's start; lost and inserted characters mostly cancel out.
         self.slack = np.minimum(self.edits, 2 * np.sqrt(self.edits).astype(np.int64))
         self.needed = np.ones(len(texts), np.int64)
+        self.short: dict[str, list[int]] = {}
         random = np.random.default_rng(seed)
         classes: dict[int, list[int]] = {}
         for item, own in enumerate(self.letters):
-            if (own == _SPACE).sum() + 1 >= LEAST_WORDS:
+            if _word_count(own) < LEAST_WORDS:
+                if len(own):
+                    self.short.setdefault(_as_text(own), []).append(item)
+            else:
                 classes.setdefault(int(4 * np.log2(len(own))), []).append(item)
         chosen: dict[int, list[int]] = {}
         for items in classes.values():
@@ -244,10 +264,39 @@ def _trimmed(value: str) -> np.ndarray:
     return found[inside[0] : inside[-1] + 1] if len(inside) else found[:0]
 
 
-def _passages(items: ItemIndex, ids: pa.Array, texts: pa.Array) -> list[tuple]:
+def _openings(letters: np.ndarray) -> np.ndarray:
+    """Where words begin."""
+    return np.flatnonzero((letters != _SPACE) & (np.concatenate([[_SPACE], letters[:-1]]) == _SPACE))
+
+
+def _short_items(items: ItemIndex) -> ahocorasick.Automaton | None:
+    automaton = ahocorasick.Automaton()
+    for own, numbers in items.short.items():
+        automaton.add_word(own, (len(own), numbers))
+    if items.short:
+        automaton.make_automaton()
+    return automaton if items.short else None
+
+
+def _exact_places(automaton: ahocorasick.Automaton, ids: pa.Array, letters: np.ndarray, bounds: np.ndarray) -> list[tuple]:
+    """Places of short items as (id, item, first word, distance 0); they begin and end with whole words."""
+    # A space on both sides makes every edge a pair of neighbours, which one word holds only if neither is a space.
+    padded = np.concatenate([[_SPACE], letters, [_SPACE]])
+    loose = (padded == _SPACE) | _unspaced(padded)
+    edge = loose[1:] | loose[:-1]
+    openings, places = _openings(letters), []
+    for last, (length, items) in automaton.iter(_as_text(letters)):
+        start = last - length + 1
+        row = int(np.searchsorted(bounds, start, side="right")) - 1
+        if edge[start] and edge[last + 1] and last < bounds[row + 1]:
+            word = int(np.searchsorted(openings, start, side="right") - np.searchsorted(openings, bounds[row])) - 1
+            places += [(ids[row].as_py(), item, word, 0) for item in items]
+    return places
+
+
+def _passages(items: ItemIndex, ids: pa.Array, letters: np.ndarray, bounds: np.ndarray) -> list[tuple]:
     """Candidates as (row, id, item, start, first word, characters around the place); rows are numbered in this slice."""
-    letters, bounds = characters(texts.to_pylist())
-    openings = np.flatnonzero((letters != _SPACE) & (np.concatenate([[_SPACE], letters[:-1]]) == _SPACE))
+    openings = _openings(letters)
     if not len(openings):
         return []
     item, start = items.candidates(letters).T
@@ -289,10 +338,12 @@ def _verified(items: ItemIndex, found: list[tuple], max_distance: float) -> list
 def _finder(index: Broadcast, max_distance: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
+        short = _short_items(items)
         waiting: list[tuple] = []
+        exact: list[tuple] = []
 
         def places() -> pa.RecordBatch:
-            found = _verified(items, waiting, max_distance)
+            found = _verified(items, waiting, max_distance) + exact
             owner, item, word, distance = zip(*found) if found else ((),) * 4
             return pa.RecordBatch.from_arrays(
                 [
@@ -306,10 +357,14 @@ def _finder(index: Broadcast, max_distance: float):
             )
 
         for number, batch in enumerate(text.slices(batches, "text")):
-            waiting += [((number, row), *rest) for row, *rest in _passages(items, batch.column("id"), batch.column("text"))]
-            if len(waiting) >= GATHERED:
+            letters, bounds = characters(batch.column("text").to_pylist())
+            waiting += [((number, row), *rest) for row, *rest in _passages(items, batch.column("id"), letters, bounds)]
+            if short:
+                exact += _exact_places(short, batch.column("id"), letters, bounds)
+            if len(waiting) + len(exact) >= GATHERED:
                 yield places()
                 waiting.clear()
+                exact.clear()
         yield places()
 
     return find
@@ -335,8 +390,9 @@ def find_passages(
     item's length. Of passages with that many random edits, about the share
     `recall` is found; of those with fewer, more; unchanged copies always.
 
-    Null and empty texts match nothing, nor do items that are null or have
-    fewer than four words. Equal items are reported each. Items are taken in
+    Null and empty texts match nothing. Items of fewer than four words are found
+    where exactly their words stand; in scripts without spaces, two characters
+    count as a word and an item may stand anywhere. Equal items are reported each. Items are taken in
     passes of a bounded number, so any number of them can be searched. Other
     columns are ignored.
     """
@@ -358,7 +414,12 @@ def find_passages(
     return found.withColumnRenamed("id", id_col)
 
 
-def without_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
-    """The documents in which no benchmark item occurs."""
-    found = find_passages(docs, items, id_col, text_col, **options).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+def without_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", **options: float) -> DataFrame:
+    """The documents in which no benchmark item occurs.
+
+    Documents are told apart by a hash of their texts, so ids may be null or
+    repeated. Those without a text are kept.
+    """
+    hashed = docs.select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    found = find_passages(hashed, items, id_col="hash", **options).select("hash").distinct()
+    return docs.join(found, F.xxhash64(docs[text_col]) == found["hash"], "left_anti").select(docs.columns)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from wattline.llm import text
@@ -99,8 +100,10 @@ class LanguageModel:
         sums = np.stack([np.bincount(rows, letters * share, len(column)) for share in shares.T], 1)
         means = sums / np.maximum(totals, 1)[:, None]
         best = means.argmax(1)
-        names = [self.languages[k] if total else UNKNOWN for k, total in zip(best, totals)]
-        return names, np.clip(means[np.arange(len(best)), best], 0, 1)
+        # Signs beyond ASCII count in windows, but only a real letter makes a language.
+        known = (totals > 0) & pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
+        names = [self.languages[k] if own else UNKNOWN for k, own in zip(best, known)]
+        return names, np.where(known, np.clip(means[np.arange(len(best)), best], 0, 1), 0.0)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

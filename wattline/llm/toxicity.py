@@ -91,7 +91,8 @@ class ToxicityModel:
         return out
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.slope * self.worst(column) + self.offset
+        # A text without words stays below all others, and counts as they do where the slope is 0.
+        logits = self.slope * np.maximum(self.worst(column), -1e9) + self.offset
         scores = 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
         return scores, (scores >= 0.5).astype(np.int32)
 
