@@ -119,6 +119,44 @@ def test_passages_with_misspelt_words_are_found(spark, share):
     assert sum(r["doc_id"] == r["item_id"] for r in found.collect()) >= (0.9 if share == 0.25 else 0.98) * len(items)
 
 
+def _closest_part(item, value):
+    """Smallest edit distance between the item and any part of the text, cell by cell."""
+    above = [0] * (len(value) + 1)
+    for row, wanted in enumerate(item, 1):
+        here = [row]
+        for column, letter in enumerate(value, 1):
+            here.append(min(above[column] + 1, here[-1] + 1, above[column - 1] + (letter != wanted)))
+        above = here
+    return min(above)
+
+
+def test_passages_equal_a_search_by_plain_edit_distance(spark):
+    # Made up for the test: items with deliberately corrupted letters between random words, and a question without spaces.
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 7))) for _ in range(200)]
+    items = [(k, " ".join(rng.choice(vocabulary) for _ in range(rng.randint(10, 16)))) for k in range(6)] + [(6, "水的化学式是什么以及它在多少度时会结冰")]
+    docs = []
+    for k in range(28):
+        letters = list(items[k % 7][1])
+        for at in rng.sample(range(len(letters)), len(letters) * (k // 7) // 10):
+            letters[at] = rng.choice(["", "x", letters[at] * 2])
+        words = [rng.choice(vocabulary) for _ in range(30)]
+        docs.append((k, " ".join([*words[:15], "".join(letters), *words[15:]])))
+    docs += [(100 + k, " ".join(rng.choice(vocabulary) for _ in range(50))) for k in range(5)]
+    near = {(d, i): _closest_part(item, " ".join(value.split())) for d, value in docs for i, item in items}
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id): r.distance for r in found} == {pair: d for pair, d in near.items() if d <= len(items[pair[1]][1]) / 4}
+
+
+def test_walks_put_out_of_step_by_an_edit_meet_again():
+    value = "".join(random.Random(1).choice("abcdefghij ") for _ in range(400))
+    own, changed = (decontamination.characters([v])[0] for v in (value, value[:200] + "zz" + value[200:]))
+    keys = [decontamination.sample_keys(letters, 4)[0][:-12] for letters in (own, changed)]
+    assert np.isin(keys[0], keys[1]).mean() > 0.95
+
+
 def test_distance_to_the_closest_part():
     def characters(value):
         return np.array([ord(c) for c in value], np.uint32)

@@ -1,13 +1,18 @@
 """Find passages of benchmark items in documents, allowing for edits.
 
-At every character a short random walk begins: it writes the run of characters it
-stands on, moves past it, and a hash of the run decides whether it skips one
-character more before it writes the next. A passage of an item agrees with the
-item in many such samples, all of which put the item's start at about the same
-character. How many must agree, and how long the runs are, follows from the
-wanted recall, measured on copies of the items with as many random edits as are
-allowed. Every candidate is then verified by its exact edit distance to the
-whole item. Items of a few words leave no room for edits and are looked up as they are.
+Texts are embedded by random walks (Chakraborty, Goldenberg and Koucký 2016): at
+each step a walk writes the short run of characters it stands on, and a random
+function of step and run decides whether it moves on by one. Two walks that an edit has put out of
+step soon meet again, so texts a few edits apart have embeddings that differ in few
+places. One long walk would still lose most places to many edits, so a new walk
+begins at every character, and an edit disturbs only the few walks that cross it.
+
+Some places of each walk are sampled and hashed together. A window the size of an
+item is a candidate if enough of its samples agree with the item's own. How many
+must agree, and how long the runs are, follows from the wanted recall,
+measured on copies of the items with as many random edits as are allowed. Every
+candidate is then verified by its exact edit distance to the whole item. Items of
+a few words leave no room for edits and are looked up as they are.
 """
 
 from __future__ import annotations
@@ -22,8 +27,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from wattline.llm import text
 
-#: Characters per run, from the most telling; shorter items need shorter runs.
-RUNS = (4, 3, 2, 1)
+#: Characters a walk writes at each step, from the most telling; shorter items need fewer.
+RUNS = (6, 5, 4, 3, 2, 1)
+#: Steps of a walk, and from one sampled place to the next; it moves on at every second step on average.
+STEPS = 4
+STRIDE = 2
 #: Samples that must agree at least, unless the runs can't be any shorter.
 LEAST_AGREEING = 6
 #: Edited copies by which the agreement of items of similar length is measured.
@@ -59,17 +67,23 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample_keys(letters: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per position, a key of the two runs its walk writes, and the position after the last character they show."""
+    """For the walk that begins at each position, a key of its sampled places and the position after all they show."""
     codes = text.mix(letters.astype(np.uint64))
     runs = codes.copy()
     for k in range(1, run):
         runs *= _FACTOR
         runs[: len(codes) - k] += codes[k:]
-    at = (runs >> np.uint64(63)).view(np.int64)
-    at += np.arange(run, run + len(codes))
-    keys = runs * _FACTOR
-    keys ^= runs.take(at, mode="clip")
-    keys *= _FACTOR
+    runs ^= runs >> np.uint64(32)
+    at = np.arange(len(runs))
+    here = runs
+    keys = runs.copy()
+    for step in range(1, STEPS + 1):
+        # Bit number `step` of a run's code is the random function that moves the walk.
+        at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+        here = runs.take(at, mode="clip")
+        if step % STRIDE == 0:
+            keys *= _FACTOR
+            keys += here
     keys ^= keys >> np.uint64(32)
     keys *= _FACTOR
     at += run
@@ -98,7 +112,10 @@ def _edited(letters: np.ndarray, edits: int, random: np.random.Generator) -> np.
     times = np.ones(len(letters), np.int64)
     times[places[kinds == 1]] = 0
     times[places[kinds == 2]] = 2
-    return np.repeat(changed, times)
+    copy = np.repeat(changed, times)
+    # The second of two is the inserted one, a character unlike its neighbours.
+    copy[np.cumsum(times)[places[kinds == 2]] - 1] = 0
+    return copy
 
 
 class _Samples:
@@ -127,8 +144,8 @@ class _Samples:
         """Sorted (item << 32) + start of every sample that agrees; starts are moved up by 2 ** 31."""
         found = [np.zeros(0, np.int64)]
         for begin in range(0, len(letters), _PART):
-            # A walk and the run it ends on reach two runs and a character further.
-            keys = sample_keys(letters[begin : begin + _PART + 2 * self.run + 1], self.run)[0][:_PART]
+            # The last walks of a part reach into the next one.
+            keys = sample_keys(letters[begin : begin + _PART + self.run + STEPS], self.run)[0][:_PART]
             at = np.flatnonzero(self.filter.take((keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
             keys = keys[at]
             first = np.searchsorted(self.keys, keys, side="left")
