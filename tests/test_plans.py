@@ -72,7 +72,7 @@ def test_documents_are_parsed_once(spark):
 
 WRITING_JOBS = {
     "apply_corrections", "backfill_range", "create_fact_tables", "daily_run", "enrich_stage_job", "hourly_market_table",
-    "incremental_view_refresh", "load_generation", "load_prices", "load_stage_job", "parse_stage_job", "price_forecast", "rebuild_fact_tables", "recover_later_periods",
+    "incremental_view_refresh", "load_generation", "load_prices", "load_stage_job", "parse_stage_job", "price_duration_curve", "price_forecast", "rebuild_fact_tables", "recover_later_periods",
 }
 
 

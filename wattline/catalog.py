@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattline.operators import documents, enrich, fetch, load, market, quality, refetch, schedule, series, views
+from wattline.operators import documents, enrich, fetch, load, market, quality, refetch, schedule, series, trading, views
 from wattline.plans import corrections, daily, later_periods, loading, rebuild, refresh, stages
-from wattline.plans.market import write_hourly_market
+from wattline.plans.market import write_hourly_market, write_price_sketches
 from wattline.plans.warehouse import start_run as warehouse_run
 from wattline.session import configure, new_run_dir
 from wattline.sources import fact_tables
@@ -130,6 +130,22 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_forecast(hourly_market_table(spark, data_dir))
 
 
+def price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price reached in each percentage of an area's hours, from stored daily summaries alone."""
+    sketches = write_price_sketches(spark, _tables(spark, data_dir).energy_prices, new_run_dir(spark, "price-sketches"))
+    return trading.price_duration_curve(sketches)
+
+
+def area_price_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of all pairs of areas' hourly prices, up to three hours apart."""
+    return trading.area_price_links(market.hourly_prices(_tables(spark, data_dir).energy_prices))
+
+
+def storage_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable hours for a battery in each area to buy and sell, per UTC day."""
+    return trading.storage_schedule(market.hourly_prices(_tables(spark, data_dir).energy_prices))
+
+
 def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored generation series with gaps of up to two hours interpolated and marked."""
     return series.filled_series(_tables(spark, data_dir).energy_generation)

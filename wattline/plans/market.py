@@ -1,11 +1,11 @@
-"""The hourly market table, stored by UTC day."""
+"""The hourly market table and summaries of prices, stored by UTC day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.functions.time import utc_day
-from wattline.operators import market
+from wattline.operators import market, trading
 
 
 def write_hourly_market(spark: SparkSession, generation: DataFrame, prices: DataFrame, path: str) -> DataFrame:
@@ -19,3 +19,10 @@ def write_hourly_market(spark: SparkSession, generation: DataFrame, prices: Data
         .parquet(path)
     )
     return spark.read.schema(table.schema).parquet(path).select(table.columns)
+
+
+def write_price_sketches(spark: SparkSession, prices: DataFrame, path: str) -> DataFrame:
+    """Write the daily price sketches to the new folder `path`, sorted by day so that ranges skip files, and read them back."""
+    sketches = trading.daily_price_sketches(market.hourly_prices(prices))
+    sketches.repartitionByRange("day").sortWithinPartitions("day", "country").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(sketches.schema).parquet(path)
