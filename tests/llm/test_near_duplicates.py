@@ -164,3 +164,16 @@ def test_distance_to_the_closest_part():
     pairs = [("abcd", "xxabcdxx", 0), ("abcd", "xxabdxx", 1), ("abcd", "", 4), ("kitten", "a sitting b", 2), ("abcdefgh" * 20, "x" + "abcdefgh" * 9 + "abcdfgh" + "abcdefgh" * 10, 1)]
     found = decontamination.passage_distances([characters(a) for a, _, _ in pairs], [characters(b) for _, b, _ in pairs])
     assert found.tolist() == [d for _, _, d in pairs]
+
+
+def test_many_benchmark_items_take_bounded_memory():
+    # Made-up items; the first 30 words occur in the text, and each item is listed 40 times.
+    rng = np.random.default_rng(5)
+    words = ["".join(chr(97 + c) for c in rng.integers(26, size=7)) for _ in range(20_000)]
+    texts = [" ".join(words[k : k + 30]) for k in range(0, len(words), 30)]
+    index = decontamination.ItemIndex(list(range(40 * len(texts))), texts * 40, 0.25, 0.95)
+    once = decontamination.ItemIndex(list(range(len(texts))), texts, 0.25, 0.95)
+    assert sum(len(s.keys) for s in index.samples) == sum(len(s.keys) for s in once.samples)
+    assert index.slice_bytes * sum(len(s.keys) for s in index.samples) <= 1 << 37
+    letters, _ = decontamination.characters([texts[0]])
+    assert [index.ids[item] for item, _ in index.candidates(letters)] == [[k * len(texts) for k in range(40)]]
