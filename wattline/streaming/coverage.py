@@ -1,12 +1,11 @@
 """Maintain the fetch coverage gate while responses arrive.
 
-Spark's streaming state keeps, per run date, dataset and area, whether any
-response so far was a successful download. Each micro-batch hands over the
-areas whose status changed; they replace their rows in ``area_status`` and
-the gate of the touched run dates is recomputed into ``gate``. A response for
+``area_status`` keeps, per run date, dataset and area, whether any response so
+far was a successful download. Each micro-batch is folded into the rows of its
+run dates, whose gate is then recomputed into ``gate``. A response for
 an old run date (a catch-up weeks later) updates that date's row. Counting
-distinct areas from the state, not from responses, means a replayed batch
-or a retry never counts an area twice.
+distinct areas from the stored status, not from responses, means a replayed
+batch or a retry never counts an area twice.
 """
 
 from __future__ import annotations
@@ -51,17 +50,17 @@ def gate_from_status(status: DataFrame) -> DataFrame:
 
 
 def apply_area_updates(spark: SparkSession, updates: DataFrame, state: str, scratch: str) -> None:
-    """Fold changed per-area statuses into the state and refresh the gate of their run dates."""
-    updates.write.mode("errorifexists").parquet(f"{scratch}/updates")
-    updates = spark.read.parquet(f"{scratch}/updates")
+    """Fold areas' download statuses into the state and refresh the gate of their run dates."""
+    # Written as they come and read by the caller's session, whose adaptive execution fits shuffles to a small batch.
+    updates.select(*AREA_STATUS.fieldNames()).write.mode("errorifexists").parquet(f"{scratch}/updates")
+    updates = spark.read.schema(AREA_STATUS).parquet(f"{scratch}/updates")
     days = [r[0] for r in updates.select("run_date").distinct().collect()]
     if not days:
         return
     status = read_if_exists(spark, f"{state}/area_status", AREA_STATUS).where(F.col("run_date").isin(days))
-    merged = status.join(updates.select("run_date", "dataset", "country"), ["run_date", "dataset", "country"], "left_anti")
-    merged = merged.unionByName(updates.select(*AREA_STATUS.fieldNames()))
+    merged = status.unionByName(updates).groupBy("run_date", "dataset", "country").agg(F.max("saved").alias("saved"))
     replace_partitions(spark, merged, f"{state}/area_status", ["run_date"], f"{scratch}/status")
-    fresh = spark.read.schema(AREA_STATUS).parquet(f"{state}/area_status").where(F.col("run_date").isin(days))
+    fresh = spark.read.parquet(f"{scratch}/status").where(F.col("run_date").isin(days))
     replace_partitions(spark, gate_from_status(fresh), f"{state}/gate", ["run_date"], f"{scratch}/gate")
 
 
@@ -77,14 +76,13 @@ def start_coverage_stream(
     scratch = f"{checkpoint.rstrip('/')}/scratch"
     responses = file_stream(spark, source, FETCH_RESPONSES, "parquet", files_per_trigger)
     saved = fetch.is_success(F.col("status"), F.col("body"))
-    per_area = responses.groupBy("run_date", "dataset", "country").agg(F.max(F.coalesce(saved, F.lit(False))).alias("saved"))
+    per_response = responses.select("run_date", "dataset", "country", F.coalesce(saved, F.lit(False)).alias("saved"))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         apply_area_updates(spark, batch, state, batch_dir(scratch, epoch))
 
     writer = (
-        per_area.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        per_response.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
