@@ -72,7 +72,7 @@ def apply_corrections(
             # An empty table that continues the stored one reads its rows by day, whatever its layout.
             before = FactTable(spark, f"{version}/before", table)
             before.create(continued=stored[table])
-            last = load.first_row_winners(valid, grid_areas, production_types, dataset, pick=F.max_by)
+            last = load.first_row_winners(valid, grid_areas, production_types, dataset, pick=F.max)
             path = f"{version}/changes/{name}"
             load.corrections(last, before.rows(), dataset).write.parquet(path)
             changes = spark.read.parquet(path)
