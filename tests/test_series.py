@@ -73,6 +73,13 @@ def test_outliers_are_judged_by_their_neighbours(spark):
     assert [tuple(r) for r in found] == [("generation", 4, "A", LATE + dt.timedelta(hours=3), Decimal(6), 5.0, 0.0)]
 
 
+def test_outliers_among_thousands_of_readings_of_one_time(spark):
+    # Each reading has 3,000 neighbours, which must not be gone through again for every one of them.
+    readings = [_generation(k, NOON, 1, 5 if k % 2 else 6) for k in range(1, 3000)] + [_generation(3000, NOON, 3, "9.5")]
+    found = series.outlier_readings(*_tables(spark, readings)).collect()
+    assert [tuple(r) for r in found] == [("generation", 3000, "A", NOON + dt.timedelta(hours=2), Decimal("9.5"), 5.5, 0.5)]
+
+
 def test_empty_tables_give_no_rows(spark):
     tables = _tables(spark)
     assert series.filled_series(tables[0]).count() == 0

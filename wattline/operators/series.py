@@ -16,6 +16,9 @@ NEIGHBOUR_HOURS = 3
 FEWEST_NEIGHBOURS = 5
 #: An outlier lies further from the median than this many median distances.
 OUTLIER_DISTANCES = 6
+MILLION = 1_000_000
+#: Holds multiples of measures in millionths.
+WHOLE = "decimal(20,0)"
 
 
 def filled_series(generation: DataFrame) -> DataFrame:
@@ -142,6 +145,20 @@ def negative_price_spells(generation: DataFrame, prices: DataFrame) -> DataFrame
     )
 
 
+def _millionths(measure: str) -> Column:
+    """A stored measure as a whole number of millionths; they have six decimals and stay below 10^12."""
+    return (F.col(measure) * MILLION).cast("long")
+
+
+def _measure(millionths: str) -> Column:
+    return (F.col(millionths).cast(WHOLE) / MILLION).cast("double")
+
+
+def _once(value: Column) -> Column:
+    """A column that is worked out once a row; others are again wherever they are used, even for each element of an array."""
+    return F.explode(F.array(value))
+
+
 def _middle(values: Column) -> Column:
     """Twice the median of a sorted array, exactly."""
     size = F.size(values)
@@ -153,8 +170,10 @@ def outlier_readings(generation: DataFrame, prices: DataFrame) -> DataFrame:
 
     A reading is returned if it has at least five neighbours, itself included,
     and lies more than six median distances from their median. Measures are
-    compared in exact decimals. Each series is judged day by day; readings near
-    midnight also serve as neighbours on the other day.
+    compared exactly, as whole millionths. Readings of one time have the same
+    neighbours, so medians are taken once for each time of a series and the work
+    grows with the readings, however many share a time. Each series is judged
+    day by day; times near midnight also serve as neighbours on the other day.
     """
 
     def measures(rows: DataFrame, name: str, measure: str, psr_type: Column) -> DataFrame:
@@ -162,24 +181,33 @@ def outlier_readings(generation: DataFrame, prices: DataFrame) -> DataFrame:
         return timed.where("minutes is not null and value is not null").drop("minutes", "point_end")
 
     rows = measures(generation, "generation", "quantity_mw", F.col("psr_type")).unionByName(measures(prices, "prices", "price_eur", F.lit("")))
+    series = ["type", "country", "psr_type"]
+    times = rows.groupBy(*series, "point_start").agg(F.collect_list(F.struct("id", "value", _millionths("value").alias("amount"))).alias("readings"))
     at, reach = F.unix_micros("point_start"), NEIGHBOUR_HOURS * MICROS_PER_HOUR
     own, days = F.floor(at / MICROS_PER_DAY), F.sequence(F.floor((at - reach) / MICROS_PER_DAY), F.floor((at + reach) / MICROS_PER_DAY))
-    placed = rows.select("*", at.alias("at"), own.alias("own_day"), F.explode(days).alias("day"))
-    near = Window.partitionBy("type", "country", "psr_type", "day").orderBy("at").rangeBetween(-reach, reach)
+    placed = times.select("*", at.alias("at"), own.alias("own_day"), F.explode(days).alias("day"))
+    # The other day needs a time's amounts alone.
+    placed = placed.select(
+        *series, "point_start", "at", "day", F.when(F.col("day") == F.col("own_day"), F.col("readings")).alias("readings"), F.col("readings.amount").alias("amounts")
+    )
+    near = Window.partitionBy(*series, "day").orderBy("at").rangeBetween(-reach, reach)
     judged = (
-        placed.withColumn("values", F.collect_list("value").over(near))
-        .where((F.col("day") == F.col("own_day")) & (F.size("values") >= FEWEST_NEIGHBOURS))
-        .withColumn("median2", _middle(F.array_sort("values")))
-        .withColumn("median4", _middle(F.array_sort(F.transform("values", lambda v: F.abs(v * 2 - F.col("median2"))))))
+        placed.withColumn("amounts", F.collect_list("amounts").over(near))
+        .where("readings is not null")
+        .select("type", "country", "point_start", "readings", _once(F.sort_array(F.flatten("amounts"))).alias("near"))
+        .where(F.size("near") >= FEWEST_NEIGHBOURS)
+        .select("*", _once(_middle(F.col("near"))).alias("median2"))
+        .select("*", _once(F.sort_array(F.transform("near", lambda v: F.abs(v * 2 - F.col("median2"))))).alias("distances"))
+        .select("type", "country", "point_start", "median2", _middle(F.col("distances")).alias("median4"), F.explode("readings").alias("reading"))
     )
     # Distances are doubled and their median is doubled again, so that halves stay exact.
-    far = F.abs(F.col("value") * 2 - F.col("median2")) * 2 > F.col("median4") * OUTLIER_DISTANCES
+    far = F.abs(F.col("reading.amount") * 2 - F.col("median2")).cast(WHOLE) * 2 > F.col("median4").cast(WHOLE) * OUTLIER_DISTANCES
     return judged.where(far).select(
         "type",
-        "id",
+        "reading.id",
         "country",
         "point_start",
-        "value",
-        (F.col("median2").cast("double") / 2).alias("median_value"),
-        (F.col("median4").cast("double") / 4).alias("median_distance"),
+        "reading.value",
+        (_measure("median2") / 2).alias("median_value"),
+        (_measure("median4") / 4).alias("median_distance"),
     )
