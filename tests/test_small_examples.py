@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from wattline.operators import documents, load, views
-from wattline.schemas import ENERGY_GENERATION, ENERGY_PRICES
+from wattline.plans import stages
+from wattline.schemas import ENERGY_GENERATION, ENERGY_PRICES, GRID_AREAS, PRODUCTION_TYPES
 from wattline.session import new_run_dir
 from wattline.sources import stage_files
 from wattline.sources.fact_tables import FactTable
@@ -75,6 +76,19 @@ def test_day_files_keep_outer_spaces(spark):
     assert stage_files.read_day_files(spark, root, "enriched", rows.schema).first().label == " rooftop solar "
 
 
+def test_enriched_files_are_smaller_than_their_rows(spark):
+    root = new_run_dir(spark, "packed")
+    points = spark.createDataFrame([_line(n, 1.0, kind=kind) for n in range(500) for kind in ("generation", "prices")], LINES)
+    areas = spark.createDataFrame([("A", "Area A", "Z-A")], GRID_AREAS)
+    report = stages.enrich_stage(spark, points, areas, spark.createDataFrame([], PRODUCTION_TYPES), DAY, DAY, root)
+    assert sorted(tuple(r) for r in report.collect()) == [(DAY, "generation", 500, 0), (DAY, "prices", 500, 0)]
+    for stage in ("enriched_generation", "enriched_prices"):
+        text = spark.read.option("recursiveFileLookup", True).text(f"{root}/{stage}")
+        assert text.count() == 501
+        stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{stage}")
+        assert stored.agg({"length": "sum"}).first()[0] * 4 < text.selectExpr("sum(length(value))").first()[0]
+
+
 def test_late_lines_count_once(spark):
     points = spark.createDataFrame(
         [_line(1, 1.0, run=dt.date(2026, 2, 4)), _line(1, 1.0, run=dt.date(2026, 2, 4)), _line(2, 1.0, run=dt.date(2026, 2, 2))], LINES

@@ -114,7 +114,7 @@ def run_days(
             "prices": enrich.enrich_prices(points, grid_areas, order),
         }
         for name in ("generation", "prices"):
-            stage_files.write_day_files(enriched[name], stage_root, f"enriched_{name}", POINT_ORDER)
+            stage_files.write_day_files(enriched[name], stage_root, f"enriched_{name}", POINT_ORDER, "gzip")
         for day in plan.loaded:
             rows = points.where(F.col("run_date") == F.lit(day))
             inserted[day] = {}

@@ -57,7 +57,7 @@ def enrich_stage(
     last: dt.date,
     out_root: str,
 ) -> DataFrame:
-    """Label landed points of [first, last] and write enriched day files per dataset.
+    """Label landed points of [first, last] and write enriched day files per dataset, as CSV packed with gzip.
 
     Returns per run date and type the enriched rows and those with an area
     missing from the lookup.
@@ -65,8 +65,9 @@ def enrich_stage(
     batch = in_range(points, first, last)
     gen = enrich.enrich_generation(batch, grid_areas, production_types)
     pri = enrich.enrich_prices(batch, grid_areas)
-    stage_files.write_day_files(gen, out_root, "enriched_generation", LINE_ORDER)
-    stage_files.write_day_files(pri, out_root, "enriched_prices", LINE_ORDER)
+    # Labels repeat on every row and make the files many times larger than the landed points.
+    stage_files.write_day_files(gen, out_root, "enriched_generation", LINE_ORDER, "gzip")
+    stage_files.write_day_files(pri, out_root, "enriched_prices", LINE_ORDER, "gzip")
     written = [
         stage_files.read_day_files(spark, out_root, stage, df.schema, first, last).select("run_date", "type", "bidding_zone")
         for stage, df in (("enriched_generation", gen), ("enriched_prices", pri))

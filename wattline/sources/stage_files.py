@@ -24,14 +24,14 @@ PARTITIONS = ["type", "run_date"]
 FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str]) -> None:
-    """Write one CSV per (type, run_date), replacing only those days' files."""
+def write_day_files(rows: DataFrame, root: str, stage: str, order: list[str], compression: str = "none") -> None:
+    """Write one CSV per (type, run_date), replacing only those days' files; ``compression`` may be "gzip"."""
     (
         rows.hint("rebalance", *PARTITIONS)
         .sortWithinPartitions(*PARTITIONS, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**FORMAT)
+        .options(**FORMAT, compression=compression)
         .partitionBy(*PARTITIONS)
         .csv(f"{root.rstrip('/')}/{stage}")
     )
