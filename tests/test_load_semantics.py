@@ -6,9 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from wattline.operators import load
 from wattline.plans import loading
 from wattline.schemas import ENERGY_GENERATION, ENERGY_PRICES, GRID_AREAS, PARSED_POINTS, PRODUCTION_TYPES
 from wattline.session import new_run_dir
+from wattline.sources import files
 from wattline.sources.fact_tables import create_fact_tables, fact_tables, read_quarantine
 
 D1, D2 = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
@@ -71,3 +73,20 @@ def test_first_write_wins_across_batches(spark):
     assert len(stored) == 4
     ids = [r.id for r in stored.values()]
     assert len(set(ids)) == 4 and all(i is not None and not math.isnan(i) for i in ids)
+
+
+def test_a_load_copies_only_rejected_lines_and_new_rows(spark):
+    areas, types, run_dir, warehouse = _setup(spark)
+    lines = [_line(D1, "a.csv", k, "G15", "2026-02-01T10:00Z", k % 5, float(k)) for k in range(200)] + [_line(D1, "a.csv", 200, "G15", "", 1, 1.0)]
+    out = loading.load_landed(spark, warehouse, f"{run_dir}/1", spark.createDataFrame(lines, PARSED_POINTS), areas, types, ("generation",))
+    assert [p.rpartition("/")[2] for p in files.folders(spark, f"{run_dir}/1")] == ["rejected-lines", "staged-generation"]
+    assert spark.read.parquet(f"{run_dir}/1/rejected-lines").count() == 1
+    assert [p.rpartition("/")[2] for p in files.folders(spark, f"{run_dir}/1/staged-generation")] == ["new"]
+    assert [tuple(r) for r in loading.load_stage_report(out).collect()] == [("generation", 201, 1, 5, 5)]
+
+
+def test_lines_are_counted_once_whatever_their_numbers(spark):
+    numbers = [None, None, -1, -64, -65, 0, 63, 63, 64, 2**31 - 1, -(2**31)]
+    lines = [_line(D1, path, n, "G15", "", 1, 1.0, kind=kind) for kind, path in (("prices", "a"), ("prices", "b"), ("prices", None), (None, "a")) for n in numbers]
+    counts = {r["type"]: r["count"] for r in load.line_counts(spark.createDataFrame(lines, PARSED_POINTS)).collect()}
+    assert counts == {"prices": 27, None: 9}

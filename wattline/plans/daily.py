@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.operators import documents, enrich, fetch, load, schedule
-from wattline.plans.loading import TABLE_OF, append_new_keys
+from wattline.plans.loading import TABLE_OF, append_new_keys, loadable_days
 from wattline.plans.stages import POINT_ORDER
 from wattline.schemas import DOCUMENT_POINTS
 from wattline.sources import files, raw_store, stage_files
@@ -121,7 +121,8 @@ def run_days(
             for name, dataset in load.DATASETS.items():
                 winners = load.first_row_winners(rows, grid_areas, production_types, dataset, load.DOCUMENT_ORDER)
                 table = FactTable(spark, warehouse, TABLE_OF[name])
-                outcome = append_new_keys(spark, table, winners, dataset, f"{run_dir}/staged-{name}/{day}")
+                days = loadable_days(rows.where(F.col("type") == name))
+                outcome = append_new_keys(spark, table, winners, dataset, days, f"{run_dir}/staged-{name}/{day}")
                 inserted[day][name] = outcome.inserted
             on_loaded(day, inserted[day])
     return doc_stats, inserted

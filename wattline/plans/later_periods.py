@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattline.operators import documents, load
-from wattline.plans.loading import TABLE_OF, append_new_keys
+from wattline.plans.loading import TABLE_OF, append_new_keys, loadable_days
 from wattline.sources.fact_tables import FactTable
 from wattline.sources.files import exclusive_writer
 
@@ -50,7 +50,8 @@ def recover_later_periods(
             winners = load.first_row_winners(points.where("reason is null"), grid_areas, production_types, dataset, PERIOD_ORDER)
             known = load.first_row_winners(first_points, grid_areas, production_types, dataset, load.DOCUMENT_ORDER, labelled=False)
             staging = f"{run_dir}/staged-{name}"
-            append_new_keys(spark, FactTable(spark, warehouse, TABLE_OF[name]), load.new_rows(winners, known, dataset), dataset, staging)
+            days = loadable_days(points.where(F.col("type") == name))
+            append_new_keys(spark, FactTable(spark, warehouse, TABLE_OF[name]), load.new_rows(winners, known, dataset), dataset, days, staging)
             psr_type = F.col("psr_type") if "psr_type" in dataset.key else F.lit(None).cast("string")
             appended.append(
                 spark.read.parquet(f"{staging}/new").select(
