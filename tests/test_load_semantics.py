@@ -90,3 +90,8 @@ def test_lines_are_counted_once_whatever_their_numbers(spark):
     lines = [_line(D1, path, n, "G15", "", 1, 1.0, kind=kind) for kind, path in (("prices", "a"), ("prices", "b"), ("prices", None), (None, "a")) for n in numbers]
     counts = {r["type"]: r["count"] for r in load.line_counts(spark.createDataFrame(lines, PARSED_POINTS)).collect()}
     assert counts == {"prices": 27, None: 9}
+
+
+def test_a_task_reads_no_more_rows_than_it_can_sort(spark):
+    # Landed points take some five bytes a row: 32 MB hold over six million.
+    assert int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()) <= 32 << 20
