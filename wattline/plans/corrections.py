@@ -63,16 +63,13 @@ def apply_corrections(
     """
     version = f"{warehouse}/version-{uuid.uuid4().hex[:12]}"
     with exclusive_writer(spark, warehouse):
-        load.checked_lines(points).write.parquet(f"{version}/checked_lines")
-        checked = spark.read.parquet(f"{version}/checked_lines")
-        quarantine(spark, warehouse, load.rejects_of(checked))
-        valid = checked.where("reason is null").drop("reason")
+        quarantine(spark, warehouse, load.load_rejects(points))
         for name, dataset in load.DATASETS.items():
             table = TABLE_OF[name]
             # An empty table that continues the stored one reads its rows by day, whatever its layout.
             before = FactTable(spark, f"{version}/before", table)
             before.create(continued=stored[table])
-            last = load.first_row_winners(valid, grid_areas, production_types, dataset, pick=F.max)
+            last = load.first_row_winners(points, grid_areas, production_types, dataset, pick=F.max)
             path = f"{version}/changes/{name}"
             load.corrections(last, before.rows(), dataset).write.parquet(path)
             changes = spark.read.parquet(path)
