@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -95,3 +96,11 @@ def test_lines_are_counted_once_whatever_their_numbers(spark):
 def test_a_task_reads_no_more_rows_than_it_can_sort(spark):
     # Landed points take some five bytes a row: 32 MB hold over six million.
     assert int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()) <= 32 << 20
+
+
+def test_shuffled_lines_are_dealt_into_parts_a_task_can_sort(spark):
+    # 200 parts of a table of 600 million lines would take gigabytes each; small parts are joined up to 16 MB.
+    winners = load.first_row_winners(spark.createDataFrame([], PARSED_POINTS), None, None, load.GENERATION, labelled=False)
+    parts = re.findall(r"hashpartitioning\(.*, (\d+)\)", winners._jdf.queryExecution().executedPlan().toString())
+    assert parts and min(map(int, parts)) >= 1000
+    assert spark._jsparkSession.sessionState().conf().getConfString("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
